@@ -354,3 +354,50 @@ def cluster_subgraph(spark: SparkSession, d: str) -> DataFrame:
     a = E.assignments(I.cluster_results(spark, d).where(F.col("run_id") == SUBGRAPH_RUN))
     terms_all = _read_nt(read_table(spark, d, "term_lines"))
     return _subgraph(a, I.base_triples(spark, d), terms_all)
+
+
+# -- encodings and clusterings ------------------------------------------------------------
+
+def word2vec_encoding(spark: SparkSession, d: str) -> DataFrame:
+    from placegraph.operators.encode import word2vec_encoding as w2v
+    return w2v(I.pois(spark, d))
+
+
+def mds_coordinates(spark: SparkSession, d: str) -> DataFrame:
+    from placegraph.operators.encode import mds_coordinates as mds
+    return mds(I.pois(spark, d))
+
+
+def kmeans_onehot(spark: SparkSession, d: str) -> DataFrame:
+    from placegraph.operators.cluster import kmeans
+    from placegraph.operators.encode import one_hot
+    return kmeans(one_hot(I.pois(spark, d)), 10, 5, seed=1)
+
+
+def kmeans_word2vec(spark: SparkSession, d: str) -> DataFrame:
+    from placegraph.operators.cluster import kmeans
+    return kmeans(word2vec_encoding(spark, d), 10, 5, seed=1, features_col="vector")
+
+
+def kmeans_mds(spark: SparkSession, d: str) -> DataFrame:
+    from placegraph.operators.cluster import kmeans
+    return kmeans(mds_coordinates(spark, d), 10, 5, seed=1, features_col="coordinate")
+
+
+def pic_clustering(spark: SparkSession, d: str) -> DataFrame:
+    from placegraph.operators.cluster import power_iteration
+    p = I.pois(spark, d)
+    return power_iteration(p, J.jaccard_pairs(p), 10, 1)
+
+
+def kmeans_vectors(spark: SparkSession, d: str) -> DataFrame:
+    """k-means (k 10) on the stored encodings of each encoding run, per run."""
+    from placegraph.operators.cluster import kmeans
+    v = I.poi_vectors(spark, d).where(F.col("vector").isNotNull()
+                                      & ~F.exists("vector", lambda x: F.isnan(x) | x.isNull()))
+    out = None
+    for run in (MDS_RUN, W2V_RUN):
+        r = v.where(F.col("run_id") == run).dropDuplicates(["poi_id"]).select("poi_id", "vector")
+        a = kmeans(r, 10, 20, seed=1, features_col="vector").select(F.lit(run).alias("run_id"), "poi_id", "cluster_id")
+        out = a if out is None else out.unionByName(a)
+    return out
