@@ -40,35 +40,63 @@ def _iri_text(term: Column) -> Column:
         .otherwise(term)
 
 
+# Separator of the parsed parts: a control character that cannot occur in an IRI, so a
+# matched line splits into exactly subject, predicate and object (the object goes last
+# and may hold anything).
+_SEP = "\u0001"
+# characters Java's \s strips at both ends of a line
+_BLANKS = " \t\n\u000b\f\r"
+# a literal object: lexical form, then datatype IRI or language tag
+_LITERAL_PARTS = r'^"(.*)"(?:\^\^<([^>]*)>|@([A-Za-z0-9-]+))?$'
+
+
+def _once(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Add columns computed exactly once per row.
+
+    The columns come out of a generator (``inline`` of a one-element array), so later
+    projections and filters refer to them as attributes: the optimizer cannot copy the
+    expressions into a pushed-down filter or into every place a column is used.
+    """
+    one = F.struct(*[e.alias(k) for k, e in exprs.items()])
+    return df.select("*", F.inline(F.array(one)))
+
+
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``_status`` ('valid', 'blank', 'comment', 'null', 'syntax') and the parsed terms."""
-    t = F.regexp_replace(F.col(line_col), r"^\s+|\s+$", "")
-    df = lines.withColumn("_t", t)
-    s_tok = F.regexp_extract("_t", TRIPLE_PATTERN, 1)
-    p_tok = F.regexp_extract("_t", TRIPLE_PATTERN, 2)
-    o_tok = F.regexp_extract("_t", TRIPLE_PATTERN, 3)
-    df = df.withColumn("_s", s_tok).withColumn("_p", p_tok).withColumn("_o", o_tok)
-    o = F.col("_o")
+    """Add ``_status`` ('valid', 'blank', 'comment', 'null', 'syntax') and the parsed terms.
+
+    The line pattern runs once per line, as one ``regexp_replace`` that rewrites a
+    matching line into its three terms joined by a separator, and the literal pattern
+    once per literal object; everything else is cheap string functions on those parts.
+    """
+    t = F.btrim(F.col(line_col), F.lit(_BLANKS))
+    df = _once(lines, _t=t, _r=F.regexp_replace(t, TRIPLE_PATTERN, _SEP + "$1" + _SEP + "$2" + _SEP + "$3"))
+    matched = F.col("_r").startswith(_SEP) & ~F.col("_t").startswith(_SEP)
+    parts = F.when(matched, F.split(F.substring("_r", 2, 1 << 30), _SEP, 3))
+    o = parts[2]
     kind = (F.when(o.startswith("<"), "uri").when(o.startswith("_:"), "bnode")
             .when(o.startswith('"'), "literal"))
-    lex = F.regexp_extract(o, r'^"(.*)"(?:\^\^<[^>]*>|@[A-Za-z0-9-]+)?$', 1)
-    body_ok = ~F.regexp_replace(lex, r"\\.", "").rlike(r'["\\]')
+    # literal parts as "datatype SEP lang SEP lexical": the lexical form goes last
+    lit = F.split(F.regexp_replace(o, _LITERAL_PARTS, "$2" + _SEP + "$3" + _SEP + "$1"), _SEP, 3)
+    df = _once(df, _m=matched, _parts=parts, _kind=kind, _lit=F.when(kind == "literal", lit))
+    o = F.col("_parts")[2]
+    lex = F.col("_lit")[2]
+    # a lexical form must hold no unescaped quote and no dangling backslash
+    needs_check = lex.contains('"') | lex.contains("\\")
+    body_ok = ~needs_check | ~F.regexp_replace(lex, r"\\.", "").rlike(r'["\\]')
     status = (F.when(F.col(line_col).isNull(), "null")
               .when(F.col("_t") == "", "blank")
               .when(F.col("_t").startswith("#"), "comment")
-              .when((F.col("_s") != "") & ((kind != "literal") | body_ok), "valid")
+              .when(F.col("_m") & ((F.col("_kind") != "literal") | body_ok), "valid")
               .otherwise("syntax"))
-    dt = F.regexp_extract(o, r'"\^\^<([^>]*)>$', 1)
-    lang = F.regexp_extract(o, r'"@([A-Za-z0-9-]+)$', 1)
-    is_lit = kind == "literal"
+    lit_kind = F.col("_kind") == "literal"
     return (df.withColumn("_status", status)
-            .withColumn("subject", _iri_text(F.col("_s")))
-            .withColumn("predicate", _iri_text(F.col("_p")))
-            .withColumn("object", F.when(is_lit, unescape_literal(lex)).otherwise(_iri_text(o)))
-            .withColumn("object_kind", kind)
-            .withColumn("datatype", F.when(is_lit & o.contains('"^^<'), dt))
-            .withColumn("lang", F.when(is_lit & (lang != ""), lang))
-            .drop("_t", "_s", "_p", "_o"))
+            .withColumn("subject", _iri_text(F.col("_parts")[0]))
+            .withColumn("predicate", _iri_text(F.col("_parts")[1]))
+            .withColumn("object", F.when(lit_kind, unescape_literal(lex)).otherwise(_iri_text(o)))
+            .withColumn("object_kind", F.col("_kind"))
+            .withColumn("datatype", F.when(lit_kind & o.contains('"^^<'), F.col("_lit")[0]))
+            .withColumn("lang", F.when(lit_kind & (F.col("_lit")[1] != ""), F.col("_lit")[1]))
+            .drop("_t", "_r", "_m", "_parts", "_kind", "_lit"))
 
 
 def read_ntriples(lines: DataFrame, predicates: Iterable[str] | None = None,
