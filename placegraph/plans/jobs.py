@@ -99,7 +99,8 @@ def location_clustering_job(spark: SparkSession, d: str, out_dir: str | None = N
     terms_all = read_ntriples(read_table(spark, d, "term_lines"))
     sub = cluster_subgraph(assigned, I.base_triples(spark, d), terms_all)
     sub.write.partitionBy("cluster_id").parquet(f"{out}/subgraphs")
-    return spark.read.parquet(f"{out}/subgraphs").select(
+    # with no cluster the partitioned folder holds no file to take a schema from
+    return spark.read.schema(sub.schema).parquet(f"{out}/subgraphs").select(
         F.col("cluster_id").cast("bigint"), "subject", "predicate", "object", "object_kind", "datatype", "lang")
 
 
