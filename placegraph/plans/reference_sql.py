@@ -207,6 +207,15 @@ NEIGHBOUR_DEGREE_SQL = f"""
 SELECT p.poi_id, coalesce(d.n, 0) AS degree FROM ({POIS_SQL}) p
 LEFT JOIN (SELECT src, count(*) AS n FROM ({EPSILON_NEIGHBOURS_SQL}) GROUP BY src) d ON d.src = p.poi_id"""
 
+ONE_HOT_LONG_SQL = f"""
+SELECT poi_id, category, 1::INTEGER AS value
+FROM (SELECT poi_id, unnest(list_distinct(categories)) AS category FROM ({POIS_SQL}))"""
+
+SIMILARITY_VERTICES_SQL = f"""
+WITH pr AS ({JACCARD_PAIRS_SQL})
+SELECT poi_id, count(*) AS degree
+FROM (SELECT src AS poi_id FROM pr UNION ALL SELECT dst AS poi_id FROM pr) GROUP BY poi_id"""
+
 READ_DELIMITED_POIS_SQL = """
 SELECT row_id, TRY_CAST(f[1] AS BIGINT) AS poi_id, TRY_CAST(f[2] AS DOUBLE) AS lon, TRY_CAST(f[3] AS DOUBLE) AS lat,
        TRY_CAST(f[4] AS DOUBLE) AS score,
@@ -315,6 +324,8 @@ ORACLE_SQL = {
     "category_counts": CATEGORY_COUNTS_SQL,
     "rating_by_category": RATING_BY_CATEGORY_SQL,
     "jaccard_pairs": JACCARD_PAIRS_SQL,
+    "one_hot_long": ONE_HOT_LONG_SQL,
+    "similarity_vertices": SIMILARITY_VERTICES_SQL,
     "epsilon_neighbours": EPSILON_NEIGHBOURS_SQL,
     "neighbour_degree": NEIGHBOUR_DEGREE_SQL,
     "read_delimited_pois": READ_DELIMITED_POIS_SQL,
