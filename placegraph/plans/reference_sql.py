@@ -216,6 +216,11 @@ WITH pr AS ({JACCARD_PAIRS_SQL})
 SELECT poi_id, count(*) AS degree
 FROM (SELECT src AS poi_id FROM pr UNION ALL SELECT dst AS poi_id FROM pr) GROUP BY poi_id"""
 
+DANGLING_CATEGORY_TERMS_SQL = f"""
+SELECT term_id, count(DISTINCT poi_id) AS pois FROM ({_LINKS})
+WHERE term_id NOT IN (SELECT term_id FROM ({TERM_VALUES_SQL}) WHERE term_id IS NOT NULL)
+GROUP BY term_id"""
+
 READ_DELIMITED_POIS_SQL = """
 SELECT row_id, TRY_CAST(f[1] AS BIGINT) AS poi_id, TRY_CAST(f[2] AS DOUBLE) AS lon, TRY_CAST(f[3] AS DOUBLE) AS lat,
        TRY_CAST(f[4] AS DOUBLE) AS score,
@@ -326,6 +331,7 @@ ORACLE_SQL = {
     "jaccard_pairs": JACCARD_PAIRS_SQL,
     "one_hot_long": ONE_HOT_LONG_SQL,
     "similarity_vertices": SIMILARITY_VERTICES_SQL,
+    "dangling_category_terms": DANGLING_CATEGORY_TERMS_SQL,
     "epsilon_neighbours": EPSILON_NEIGHBOURS_SQL,
     "neighbour_degree": NEIGHBOUR_DEGREE_SQL,
     "read_delimited_pois": READ_DELIMITED_POIS_SQL,
