@@ -234,6 +234,21 @@ WHERE len(f) >= 5 AND regexp_matches(f[1], '^\\s*[+-]?[0-9]+\\s*$') AND TRY_CAST
 KEYWORD_FILTER_SQL = f"""SELECT * FROM ({READ_DELIMITED_POIS_SQL})
 WHERE len(list_intersect(keywords, ['restaurant', 'cafe', 'pharmacy'])) > 0"""
 
+_POI_SUBJECT = f"^{B}id/poi/([0-9]+)(?:/.*)?$"
+
+SOURCE_COVERAGE_SQL = f"""
+WITH b AS (SELECT DISTINCT TRY_CAST(regexp_extract(subject, '{_POI_SUBJECT}', 1) AS BIGINT) AS poi_id
+           FROM ({READ_NTRIPLES_SQL}) WHERE regexp_matches(subject, '{_POI_SUBJECT}')),
+s AS (SELECT DISTINCT TRY_CAST(regexp_extract(subject, '{_POI_SUBJECT}', 1) AS BIGINT) AS poi_id
+      FROM ({triples_sql('review_lines')}) WHERE regexp_matches(subject, '{_POI_SUBJECT}')),
+c AS (SELECT DISTINCT poi_id FROM ({READ_DELIMITED_POIS_SQL})),
+a AS (SELECT poi_id FROM b UNION SELECT poi_id FROM s UNION SELECT poi_id FROM c)
+SELECT poi_id IN (SELECT poi_id FROM b WHERE poi_id IS NOT NULL) AS in_base,
+       poi_id IN (SELECT poi_id FROM s WHERE poi_id IS NOT NULL) AS in_second,
+       poi_id IN (SELECT poi_id FROM c WHERE poi_id IS NOT NULL) AS in_csv,
+       count(*) AS pois
+FROM a WHERE poi_id IS NOT NULL GROUP BY ALL"""
+
 REPEATED_LINES_SQL = """
 SELECT line, count(*) AS copies, min(line_id) AS first_line_id, min(loaded_at) AS first_loaded,
        max(loaded_at) AS last_loaded
@@ -332,6 +347,7 @@ ORACLE_SQL = {
     "one_hot_long": ONE_HOT_LONG_SQL,
     "similarity_vertices": SIMILARITY_VERTICES_SQL,
     "dangling_category_terms": DANGLING_CATEGORY_TERMS_SQL,
+    "source_coverage": SOURCE_COVERAGE_SQL,
     "epsilon_neighbours": EPSILON_NEIGHBOURS_SQL,
     "neighbour_degree": NEIGHBOUR_DEGREE_SQL,
     "read_delimited_pois": READ_DELIMITED_POIS_SQL,
