@@ -249,6 +249,14 @@ SELECT poi_id IN (SELECT poi_id FROM b WHERE poi_id IS NOT NULL) AS in_base,
        count(*) AS pois
 FROM a WHERE poi_id IS NOT NULL GROUP BY ALL"""
 
+OUTLIER_POIS_SQL = f"""
+WITH o AS (SELECT subject, property FROM ({NUMERIC_OUTLIERS_SQL})
+           UNION ALL SELECT subject, property FROM ({COORDINATE_OUTLIERS_SQL}))
+SELECT poi_id, count(*) AS n_outliers, list_sort(list(DISTINCT property)) AS properties
+FROM (SELECT TRY_CAST(regexp_extract(subject, '{_POI_SUBJECT}', 1) AS BIGINT) AS poi_id, property
+      FROM o WHERE regexp_matches(subject, '{_POI_SUBJECT}'))
+WHERE poi_id IS NOT NULL GROUP BY poi_id"""
+
 REPEATED_LINES_SQL = """
 SELECT line, count(*) AS copies, min(line_id) AS first_line_id, min(loaded_at) AS first_loaded,
        max(loaded_at) AS last_loaded
@@ -348,6 +356,7 @@ ORACLE_SQL = {
     "similarity_vertices": SIMILARITY_VERTICES_SQL,
     "dangling_category_terms": DANGLING_CATEGORY_TERMS_SQL,
     "source_coverage": SOURCE_COVERAGE_SQL,
+    "outlier_pois": OUTLIER_POIS_SQL,
     "epsilon_neighbours": EPSILON_NEIGHBOURS_SQL,
     "neighbour_degree": NEIGHBOUR_DEGREE_SQL,
     "read_delimited_pois": READ_DELIMITED_POIS_SQL,
