@@ -257,6 +257,13 @@ FROM (SELECT TRY_CAST(regexp_extract(subject, '{_POI_SUBJECT}', 1) AS BIGINT) AS
       FROM o WHERE regexp_matches(subject, '{_POI_SUBJECT}'))
 WHERE poi_id IS NOT NULL GROUP BY poi_id"""
 
+SOURCE_COORDINATE_MISMATCH_SQL = f"""
+SELECT DISTINCT poi_id, lon_csv, lat_csv, lon, lat, d FROM (
+  SELECT c.poi_id, c.lon AS lon_csv, c.lat AS lat_csv, p.lon, p.lat,
+         greatest(abs(c.lon - p.lon), abs(c.lat - p.lat)) AS d
+  FROM ({READ_DELIMITED_POIS_SQL}) c JOIN ({WKT_POINTS_SQL}) p USING (poi_id))
+WHERE d > 0.001"""
+
 REPEATED_LINES_SQL = """
 SELECT line, count(*) AS copies, min(line_id) AS first_line_id, min(loaded_at) AS first_loaded,
        max(loaded_at) AS last_loaded
@@ -357,6 +364,7 @@ ORACLE_SQL = {
     "dangling_category_terms": DANGLING_CATEGORY_TERMS_SQL,
     "source_coverage": SOURCE_COVERAGE_SQL,
     "outlier_pois": OUTLIER_POIS_SQL,
+    "source_coordinate_mismatch": SOURCE_COORDINATE_MISMATCH_SQL,
     "epsilon_neighbours": EPSILON_NEIGHBOURS_SQL,
     "neighbour_degree": NEIGHBOUR_DEGREE_SQL,
     "read_delimited_pois": READ_DELIMITED_POIS_SQL,
