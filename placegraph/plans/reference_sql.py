@@ -275,6 +275,20 @@ FROM (SELECT DISTINCT poi_id, lon, lat FROM ({WKT_POINTS_SQL})) GROUP BY poi_id
 
 _ASSIGN = "SELECT DISTINCT run_id, cluster_id, poi_id FROM cluster_results WHERE cluster_id IS NOT NULL"
 
+_MDS_POINTS = """
+SELECT DISTINCT v.poi_id, v.vector[1] AS x, v.vector[2] AS y, a.cluster_id AS cluster
+FROM poi_vectors v JOIN (SELECT DISTINCT poi_id, cluster_id FROM cluster_results
+                         WHERE run_id = 'km-mds-0426' AND cluster_id IS NOT NULL) a USING (poi_id)
+WHERE v.run_id = 'km-mds-0426' AND v.vector IS NOT NULL AND len(v.vector) = 2"""
+
+CLUSTER_EXTENTS_SQL = f"""
+WITH p AS (SELECT * FROM ({_MDS_POINTS}) WHERE NOT isnan(x) AND NOT isnan(y))
+SELECT 'km-mds-0426' AS run_id, cluster AS cluster_id, count(*) AS n, min(x) AS min_x, max(x) AS max_x,
+       min(y) AS min_y, max(y) AS max_y FROM p GROUP BY cluster
+UNION ALL
+SELECT 'km-mds-0426', NULL::BIGINT, count(*), min(x), max(x), min(y), max(y)
+FROM (SELECT DISTINCT poi_id, x, y FROM p)"""
+
 CLUSTER_SIZES_SQL = f"""
 SELECT run_id, cluster_id, size, row_number() OVER (PARTITION BY run_id ORDER BY size, cluster_id)::INT AS rank
 FROM (SELECT run_id, cluster_id, count(*) AS size FROM ({_ASSIGN}) GROUP BY ALL)"""
@@ -365,6 +379,7 @@ ORACLE_SQL = {
     "source_coverage": SOURCE_COVERAGE_SQL,
     "outlier_pois": OUTLIER_POIS_SQL,
     "source_coordinate_mismatch": SOURCE_COORDINATE_MISMATCH_SQL,
+    "cluster_extents": CLUSTER_EXTENTS_SQL,
     "epsilon_neighbours": EPSILON_NEIGHBOURS_SQL,
     "neighbour_degree": NEIGHBOUR_DEGREE_SQL,
     "read_delimited_pois": READ_DELIMITED_POIS_SQL,
