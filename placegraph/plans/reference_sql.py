@@ -264,6 +264,19 @@ SELECT DISTINCT poi_id, lon_csv, lat_csv, lon, lat, d FROM (
   FROM ({READ_DELIMITED_POIS_SQL}) c JOIN ({WKT_POINTS_SQL}) p USING (poi_id))
 WHERE d > 0.001"""
 
+DATASET_PROFILE_SQL = f"""
+SELECT (SELECT count(*) FROM poi_lines) AS lines,
+       (SELECT count(*) FROM ({READ_NTRIPLES_SQL})) AS triples,
+       (SELECT count(*) FROM ({NTRIPLES_REJECTS_SQL})) AS rejects,
+       (SELECT count(DISTINCT poi_id) FROM ({WKT_POINTS_SQL})) AS pois_with_point,
+       (SELECT count(*) FROM ({POI_CATEGORY_IDS_SQL})) AS pois_with_category,
+       (SELECT count(*) FROM ({TERM_VALUES_SQL})) AS terms,
+       (SELECT count(DISTINCT TRY_CAST(regexp_extract(subject, '^{B}id/poi/([0-9]+)$', 1) AS BIGINT))
+        FROM ({triples_sql('review_lines')})
+        WHERE predicate IN ('{B}hasRating', '{B}hasYelpCategory')
+          AND regexp_matches(subject, '^{B}id/poi/[0-9]+$')) AS second_source_pois,
+       (SELECT count(*) FROM ({POIS_SQL})) AS assembled"""
+
 REPEATED_LINES_SQL = """
 SELECT line, count(*) AS copies, min(line_id) AS first_line_id, min(loaded_at) AS first_loaded,
        max(loaded_at) AS last_loaded
@@ -380,6 +393,7 @@ ORACLE_SQL = {
     "outlier_pois": OUTLIER_POIS_SQL,
     "source_coordinate_mismatch": SOURCE_COORDINATE_MISMATCH_SQL,
     "cluster_extents": CLUSTER_EXTENTS_SQL,
+    "dataset_profile": DATASET_PROFILE_SQL,
     "epsilon_neighbours": EPSILON_NEIGHBOURS_SQL,
     "neighbour_degree": NEIGHBOUR_DEGREE_SQL,
     "read_delimited_pois": READ_DELIMITED_POIS_SQL,
