@@ -277,6 +277,13 @@ SELECT (SELECT count(*) FROM poi_lines) AS lines,
           AND regexp_matches(subject, '^{B}id/poi/[0-9]+$')) AS second_source_pois,
        (SELECT count(*) FROM ({POIS_SQL})) AS assembled"""
 
+SCORED_WKT_SQL = f"""
+SELECT rank, poi_id, wkt, score, concat_ws(';', poi_id::VARCHAR, wkt, score::VARCHAR) AS record FROM (
+  SELECT row_number() OVER (ORDER BY score DESC, row_id)::INTEGER AS rank, poi_id,
+         'POINT(' || lon::VARCHAR || ' ' || lat::VARCHAR || ')' AS wkt, score
+  FROM ({READ_DELIMITED_POIS_SQL}) WHERE score IS NOT NULL)
+WHERE rank <= 50"""
+
 REPEATED_LINES_SQL = """
 SELECT line, count(*) AS copies, min(line_id) AS first_line_id, min(loaded_at) AS first_loaded,
        max(loaded_at) AS last_loaded
@@ -394,6 +401,7 @@ ORACLE_SQL = {
     "source_coordinate_mismatch": SOURCE_COORDINATE_MISMATCH_SQL,
     "cluster_extents": CLUSTER_EXTENTS_SQL,
     "dataset_profile": DATASET_PROFILE_SQL,
+    "scored_wkt": SCORED_WKT_SQL,
     "epsilon_neighbours": EPSILON_NEIGHBOURS_SQL,
     "neighbour_degree": NEIGHBOUR_DEGREE_SQL,
     "read_delimited_pois": READ_DELIMITED_POIS_SQL,
