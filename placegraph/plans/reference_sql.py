@@ -301,6 +301,8 @@ FROM poi_vectors v JOIN (SELECT DISTINCT poi_id, cluster_id FROM cluster_results
                          WHERE run_id = 'km-mds-0426' AND cluster_id IS NOT NULL) a USING (poi_id)
 WHERE v.run_id = 'km-mds-0426' AND v.vector IS NOT NULL AND len(v.vector) = 2"""
 
+LABELLED_POINTS_CSV_SQL = f"SELECT poi_id, x, y, cluster FROM ({_MDS_POINTS})"
+
 CLUSTER_EXTENTS_SQL = f"""
 WITH p AS (SELECT * FROM ({_MDS_POINTS}) WHERE NOT isnan(x) AND NOT isnan(y))
 SELECT 'km-mds-0426' AS run_id, cluster AS cluster_id, count(*) AS n, min(x) AS min_x, max(x) AS max_x,
@@ -402,6 +404,7 @@ ORACLE_SQL = {
     "cluster_extents": CLUSTER_EXTENTS_SQL,
     "dataset_profile": DATASET_PROFILE_SQL,
     "scored_wkt": SCORED_WKT_SQL,
+    "labelled_points_csv": LABELLED_POINTS_CSV_SQL,
     "epsilon_neighbours": EPSILON_NEIGHBOURS_SQL,
     "neighbour_degree": NEIGHBOUR_DEGREE_SQL,
     "read_delimited_pois": READ_DELIMITED_POIS_SQL,

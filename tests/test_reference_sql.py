@@ -3,10 +3,11 @@
 import pytest
 
 from oracle_compare import diff, duck, rows_of_duck, rows_of_spark
+from placegraph.plans import jobs as J
 from placegraph.plans import queries as Q
 from placegraph.plans.reference_sql import ORACLE_SQL
 
-QUERY_FUNCTIONS = {name: getattr(Q, name) for name in ORACLE_SQL}
+QUERY_FUNCTIONS = {name: getattr(Q, name, None) or getattr(J, name) for name in ORACLE_SQL}
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
