@@ -69,23 +69,31 @@ def unframe(data: bytes) -> Iterator[tuple[int, bytes]]:
 
 
 class WordEncoder:
-    """Token ids as bytes, for tokenizers that drop white space.
+    """Token ids as bytes, for tokenizers that drop white space and fold case.
 
-    No token spans white space there, so words are encoded apart and remembered.
+    No token spans white space there, so words are encoded apart and remembered. Folding A to
+    Z first, and setting commas and full stops apart, makes more of them equal. The latter
+    holds only where no other mark is next to them, since neighbouring marks form one word.
     """
 
-    gaps = re.compile(r"[ \n\r\t]+")
+    marks_together = re.compile(r"(?:[^\w\s]|_){2}")
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
         self.id_type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.cache = WordCache(self._encode_apart)
 
     def _encode_apart(self, words: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.id_type).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def encode(self, text: str) -> bytes:
-        return b"".join(self.cache.results(self.gaps.split(text)))
+        folded = text.encode().lower().decode()
+        if any(name.lower() in folded for name in self.special):  # these are told by their exact case
+            return self._encode_apart([text])[0]
+        if not self.marks_together.search(folded):
+            folded = folded.replace(",", " ,").replace(".", " .")
+        return b"".join(self.cache.results(folded.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=2)

@@ -8,26 +8,31 @@ from collections.abc import Callable, Iterable, Iterator
 class WordCache:
     """Remembers what ``compute`` (list of words to list of results) gave for each word.
 
-    Natural text repeats its words, so most lookups find a result. The cache starts anew when
-    it would pass ``most`` entries, which bounds its memory and never changes a result. Words
+    Natural text repeats its words, so most lookups find a result. Half of the ``most``
+    entries hold the words seen last; when that half is full it replaces the other one, so
+    words in use stay and rare ones go. That bounds memory and never changes a result. Words
     longer than ``longest`` are computed each time.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list], most: int = 400_000, longest: int = 64):
+    def __init__(self, compute: Callable[[list[str]], list], most: int = 500_000, longest: int = 48):
         self.compute, self.most, self.longest = compute, most, longest
-        self.known: dict[str, object] = {}
+        self.recent: dict[str, object] = {}
+        self.older: dict[str, object] = {}
 
     def results(self, words: list[str]) -> list:
         """The result of each word, in order."""
-        known = self.known
-        missing = list(set(words).difference(known))
-        if not missing:
-            return list(map(known.__getitem__, words))
-        fresh = dict(zip(missing, self.compute(missing)))
-        found = [fresh[w] if w in fresh else known[w] for w in words]
-        if len(known) + len(fresh) > self.most:
-            known.clear()
-        known.update((w, r) for w, r in fresh.items() if len(w) <= self.longest)
+        recent, older = self.recent, self.older
+        absent = set(words).difference(recent)
+        if not absent:
+            return list(map(recent.__getitem__, words))
+        fresh = {w: older[w] for w in absent if w in older}
+        unknown = [w for w in absent if w not in fresh]
+        if unknown:
+            fresh.update(zip(unknown, self.compute(unknown)))
+        found = [fresh[w] if w in fresh else recent[w] for w in words]
+        if len(recent) + len(fresh) > self.most // 2:
+            self.older, self.recent = recent, {}
+        self.recent.update((w, r) for w, r in fresh.items() if len(w) <= self.longest)
         return found
 
 
