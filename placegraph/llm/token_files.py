@@ -73,10 +73,10 @@ class WordEncoder:
 
     No token spans white space there, so words are encoded apart and remembered. Folding A to
     Z first, and setting commas and full stops apart, makes more of them equal. The latter
-    holds only where no other mark is next to them, since neighbouring marks form one word.
+    holds only where none of them follows another mark, since neighbouring marks form one word.
     """
 
-    marks_together = re.compile(r"(?:[^\w\s]|_){2}")
+    after_mark = re.compile(r"[,.](?<![^\W_\u0130][,.])(?<![ \n][,.])")  # U+0130 folds to a letter and a mark
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
@@ -85,13 +85,19 @@ class WordEncoder:
         self.cache = WordCache(self._encode_apart)
 
     def _encode_apart(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.id_type).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        """Ids of each word; all are encoded as one text, which is cut where the words begin."""
+        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(encoded.ids, self.id_type).tobytes()
+        token_starts = np.fromiter((start for start, _ in encoded.offsets), np.int64, len(encoded))
+        word_starts = np.cumsum([0, *(len(w) + 1 for w in words)])
+        cuts = (np.searchsorted(token_starts, word_starts) * self.id_type.itemsize).tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def encode(self, text: str) -> bytes:
         folded = text.encode().lower().decode()
         if any(name.lower() in folded for name in self.special):  # these are told by their exact case
             return self._encode_apart([text])[0]
-        if not self.marks_together.search(folded):
+        if not self.after_mark.search(folded):
             folded = folded.replace(",", " ,").replace(".", " .")
         return b"".join(self.cache.results(folded.replace("\n", " ").split(" ")))
 
