@@ -21,8 +21,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from placegraph.llm.storage import materialise
-
 FEATURES = 384
 BANDWIDTH = 1.0
 RIDGE = 1e-3
@@ -53,7 +51,8 @@ def text_statistics(text: str) -> np.ndarray:
         (counts[46] + counts[33] + counts[63]) / n, (lengths <= 3).mean(), counts.max() / max(len(raw), 1)]])
 
 
-def _statistics(text: Column) -> Column:
+def statistics_of(text: Column) -> Column:
+    """The statistics of a text column, as an array."""
     @F.arrow_udf("array<double>")
     def measure(texts: pa.Array) -> pa.Array:
         return pa.array([text_statistics(t.as_py() or "") for t in texts], pa.list_(pa.float64()))
@@ -98,11 +97,14 @@ def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     return np.stack(batch["statistics"].to_numpy(zero_copy_only=False))
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", features: int = FEATURES,
+def train(labelled: DataFrame, statistics_col: str = "statistics", label_col: str = "quality", features: int = FEATURES,
           bandwidth: float = BANDWIDTH, ridge: float = RIDGE, seed: int = 5) -> QualityModel:
-    """Fit the model on rows with a text and a label of 0 or 1."""
-    rows = materialise(labelled.where(F.col(label_col).isNotNull())
-                       .select(F.col(label_col).cast("double").alias("label"), _statistics(F.col(text_col)).alias("statistics")), "quality")
+    """Fit the model on rows with the statistics of a text and a label of 0 or 1.
+
+    The rows are read several times, so pass a stored table or a cheap selection from one.
+    """
+    rows = (labelled.where(F.col(label_col).isNotNull() & F.col(statistics_col).isNotNull())
+            .select(F.col(label_col).cast("double").alias("label"), F.col(statistics_col).alias("statistics")))
     each = [F.get("statistics", F.lit(i)) for i in range(N_STATISTICS)]
     totals = rows.agg(F.array(*map(F.avg, each)), F.array(*map(F.stddev_pop, each)), F.avg("label")).first()
     rng = np.random.default_rng(seed)
@@ -144,12 +146,10 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "quality
     return model
 
 
-def quality_score(model: QualityModel, text: Column) -> Column:
-    """The calibrated score, 0 to 1, of a text column."""
+def quality_score(model: QualityModel, statistics: Column) -> Column:
+    """The calibrated score, 0 to 1, of a column of statistics."""
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        if not len(texts):
-            return pa.array([], pa.float64())
-        return pa.array(model.scores(np.stack([text_statistics(t.as_py() or "") for t in texts])))
+    def score(rows: pa.Array) -> pa.Array:
+        return pa.array(model.scores(np.stack(rows.to_numpy(zero_copy_only=False)))) if len(rows) else pa.array([], pa.float64())
 
-    return score(text)
+    return score(statistics)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from placegraph.llm import (decontaminate, language, mixing, neighbours, quality, secret_scan, sharding, simhash,
                             token_counts, token_files)
+from placegraph.llm.storage import materialise
 from placegraph.sources.tables import table_path
 from placegraph.session import new_output_dir
 
@@ -52,11 +53,13 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for each document, learned from labelled ones; a quarter is held out."""
-    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
-    held_out = _id_part(4) == 2
-    labels = labels.where(~held_out).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    model = quality.train(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
-    return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), quality.quality_score(model, F.col("text")).alias("score"))
+    held_out = F.coalesce(_id_part(4) == 2, F.lit(False))
+    measured = materialise(_table(spark, tables_dir, "documents")
+                           .select("doc_id", held_out.alias("held_out"), quality.statistics_of(F.col("text")).alias("statistics")), "text-statistics")
+    labels = _table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    labelled = materialise(measured.where(~F.col("held_out")).join(labels, "doc_id").select("statistics", "quality"), "quality-labels")
+    model = quality.train(labelled)
+    return (measured.select("doc_id", "held_out", quality.quality_score(model, F.col("statistics")).alias("score"))
             .withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int")))
 
 
