@@ -46,7 +46,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     """Repeat or drop documents so that the sources reach their target shares of words."""
     copies = materialise(mix_documents(spark, docs, tables_dir).groupBy(F.col("doc_id").alias("mixed_id"))
                          .agg(F.max("copies").alias("copies")).where("copies > 0"), "mix")
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"]))
+    # a merge join at every size: the table of copies grows with the documents, so it is never broadcast
+    return (docs.join(copies.hint("merge"), docs["doc_id"].eqNullSafe(copies["mixed_id"]))
             .select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("_copy")).drop("_copy"))
 
 
