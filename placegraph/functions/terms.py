@@ -15,8 +15,14 @@ _ESCAPE_TOKENS = (r"\\u[dD][89abAB][0-9A-Fa-f]{2}\\u[dD][c-fC-F][0-9A-Fa-f]{2}"
 _SIMPLE_ESCAPES = {"\\t": "\t", "\\n": "\n", "\\r": "\r", '\\"': '"', "\\\\": "\\"}
 
 
+# escapes of single surrogates and of values beyond Unicode stand for no character
+_NO_CHARACTER = r"^\\u[dD][89a-fA-F]..$|^\\U(?!000[1-9a-fA-F]|0010|0000(?![dD][89a-fA-F]))"
+
+
 def _decode_token(t: Column) -> Column:
-    expr = F.when(t.startswith("\\u"),
+    """The text an escape stands for; one that stands for no character stays as written."""
+    expr = F.when(t.rlike(_NO_CHARACTER), t)
+    expr = expr.when(t.startswith("\\u"),
                   F.decode(F.unhex(F.regexp_replace(t, r"\\u", "")), "UTF-16BE"))
     expr = expr.when(t.startswith("\\U") & (F.length(t) == 10),
                      F.decode(F.unhex(F.substring(t, 3, 8)), "UTF-32"))

@@ -23,7 +23,9 @@ from placegraph.functions.terms import jaccard
 def one_hot(pois: DataFrame, binary: bool = True) -> DataFrame:
     """(poi_id, features) sparse one-hot vectors of the categories."""
     df = pois.select("poi_id", F.array_distinct("categories").alias("categories")).persist()
-    model = CountVectorizer(inputCol="categories", outputCol="features", binary=binary, minDF=1.0).fit(df)
+    distinct = df.select(F.explode("categories")).distinct().count()  # the default vocabulary size drops rare categories
+    model = CountVectorizer(inputCol="categories", outputCol="features", binary=binary, minDF=1.0,
+                            vocabSize=max(distinct, 1)).fit(df)
     return model.transform(df).select("poi_id", "features")
 
 

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from placegraph.session import checkpoint_dir
+
 
 def _ranks_needed(n: F.Column, p: float) -> tuple[F.Column, F.Column, F.Column]:
     pos = F.lit(p) * (n + F.lit(1)).cast("double")
@@ -33,12 +35,14 @@ def exact_ranked_values(df: DataFrame, key: str, value: str, tiebreak: str,
     NaN or null in ``value``.
     """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.select(key, value, F.xxhash64(tiebreak).alias("_tb"))
               .repartitionByRange(n_parts, key, value, "_tb")
               .sortWithinPartitions(key, value, "_tb")
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
+              .withColumn("_pos", F.monotonically_increasing_id())
+              .checkpoint())  # both uses below must see the same ranges
     stats = ranged.groupBy(key, "_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_first"))
     w = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_start", F.coalesce(F.sum("_c").over(w), F.lit(0)))

@@ -23,15 +23,13 @@ TRIPLE_COLUMNS = ["line_id", "subject", "predicate", "object", "object_kind", "d
 
 _IRI = r"<[^>]*>"
 _BNODE = r"_:[^\s]+"
-# The literal body is matched lazily and checked afterwards (no unescaped quote, no
-# dangling backslash): an alternation repeated per character would recurse once per
-# character in the JVM regex engine and overflow on very long literals.
-_LITERAL = r'"(.*?)"(?:\^\^<[^>]*>|@[A-Za-z0-9-]+)?'
-# subject, predicate and object term separated by spaces or tabs, then '.', then an
+# Escapes are masked before matching, so the first quote after the opening one ends a literal.
+_LITERAL = r'"[^"]*"(?:\^\^<[^>]*>|@[A-Za-z0-9-]+)?'
+# subject, predicate and object term with the blanks between them, then '.', then an
 # optional comment
 TRIPLE_PATTERN = (
-    r"^(" + _IRI + "|" + _BNODE + r")[ \t]+(" + _IRI + r")[ \t]+("
-    + _IRI + "|" + _BNODE + "|" + _LITERAL + r")[ \t]*\.(?:[ \t]*#.*)?$"
+    r"(?s)^(" + _IRI + "|" + _BNODE + r")([ \t]+)(" + _IRI + r")([ \t]+)("
+    + _IRI + "|" + _BNODE + "|" + _LITERAL + r")[ \t]*\.(?:[ \t]*#.*)?\z"
 )
 
 
@@ -41,13 +39,12 @@ def _iri_text(term: Column) -> Column:
 
 
 # Separator of the parsed parts: a control character that cannot occur in an IRI, so a
-# matched line splits into exactly subject, predicate and object (the object goes last
-# and may hold anything).
+# matched line splits into its parts (the object goes last and may hold anything).
 _SEP = "\u0001"
+# stands for each of the two characters of an escape while a line is matched
+_MASK = "\u0002\u0002"
 # characters Java's \s strips at both ends of a line
 _BLANKS = " \t\n\u000b\f\r"
-# a literal object: lexical form, then datatype IRI or language tag
-_LITERAL_PARTS = r'^"(.*)"(?:\^\^<([^>]*)>|@([A-Za-z0-9-]+))?$'
 
 
 def _once(df: DataFrame, **exprs: Column) -> DataFrame:
@@ -64,39 +61,39 @@ def _once(df: DataFrame, **exprs: Column) -> DataFrame:
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_status`` ('valid', 'blank', 'comment', 'null', 'syntax') and the parsed terms.
 
-    The line pattern runs once per line, as one ``regexp_replace`` that rewrites a
-    matching line into its three terms joined by a separator, and the literal pattern
-    once per literal object; everything else is cheap string functions on those parts.
+    The line pattern runs once per line, on a copy whose escapes are masked by characters of
+    the same number. It yields the lengths of the terms, and these cut the terms out of the
+    line as written; everything else is cheap string functions.
     """
     t = F.btrim(F.col(line_col), F.lit(_BLANKS))
-    df = _once(lines, _t=t, _r=F.regexp_replace(t, TRIPLE_PATTERN, _SEP + "$1" + _SEP + "$2" + _SEP + "$3"))
+    df = _once(lines, _t=t, _k=F.regexp_replace(t, r"(?s)\\.", _MASK))
+    df = _once(df, _r=F.regexp_replace("_k", TRIPLE_PATTERN, _SEP + _SEP.join(f"${i}" for i in range(1, 6))))
     matched = F.col("_r").startswith(_SEP) & ~F.col("_t").startswith(_SEP)
-    parts = F.when(matched, F.split(F.substring("_r", 2, 1 << 30), _SEP, 3))
-    o = parts[2]
+    df = _once(df, _m=matched, _parts=F.when(matched, F.split(F.substring("_r", 2, 1 << 30), _SEP, 5)))
+    part = [F.get("_parts", F.lit(i)) for i in range(5)]
+    length = [F.length(p) for p in part]
+    df = _once(df, _s=F.substring("_t", F.lit(1), length[0]),
+               _p=F.substring("_t", length[0] + length[1] + 1, length[2]),
+               _o=F.substring("_t", length[0] + length[1] + length[2] + length[3] + 1, length[4]),
+               _end=F.locate('"', part[4], 2))
+    o = F.col("_o")
     kind = (F.when(o.startswith("<"), "uri").when(o.startswith("_:"), "bnode")
             .when(o.startswith('"'), "literal"))
-    # literal parts as "datatype SEP lang SEP lexical": the lexical form goes last
-    lit = F.split(F.regexp_replace(o, _LITERAL_PARTS, "$2" + _SEP + "$3" + _SEP + "$1"), _SEP, 3)
-    df = _once(df, _m=matched, _parts=parts, _kind=kind, _lit=F.when(kind == "literal", lit))
-    o = F.col("_parts")[2]
-    lex = F.col("_lit")[2]
-    # a lexical form must hold no unescaped quote and no dangling backslash
-    needs_check = lex.contains('"') | lex.contains("\\")
-    body_ok = ~needs_check | ~F.regexp_replace(lex, r"\\.", "").rlike(r'["\\]')
+    lit_kind = kind == "literal"
+    lex, tail = F.substring(o, F.lit(2), F.col("_end") - 2), F.substring(o, F.col("_end") + 1, F.length(o))
     status = (F.when(F.col(line_col).isNull(), "null")
               .when(F.col("_t") == "", "blank")
               .when(F.col("_t").startswith("#"), "comment")
-              .when(F.col("_m") & ((F.col("_kind") != "literal") | body_ok), "valid")
+              .when(F.col("_m"), "valid")
               .otherwise("syntax"))
-    lit_kind = F.col("_kind") == "literal"
     return (df.withColumn("_status", status)
-            .withColumn("subject", _iri_text(F.col("_parts")[0]))
-            .withColumn("predicate", _iri_text(F.col("_parts")[1]))
+            .withColumn("subject", _iri_text(F.col("_s")))
+            .withColumn("predicate", _iri_text(F.col("_p")))
             .withColumn("object", F.when(lit_kind, unescape_literal(lex)).otherwise(_iri_text(o)))
-            .withColumn("object_kind", F.col("_kind"))
-            .withColumn("datatype", F.when(lit_kind & o.contains('"^^<'), F.col("_lit")[0]))
-            .withColumn("lang", F.when(lit_kind & (F.col("_lit")[1] != ""), F.col("_lit")[1]))
-            .drop("_t", "_r", "_m", "_parts", "_kind", "_lit"))
+            .withColumn("object_kind", kind)
+            .withColumn("datatype", F.when(lit_kind & tail.startswith("^^"), F.substring(tail, F.lit(4), F.length(tail) - 4)))
+            .withColumn("lang", F.when(lit_kind & tail.startswith("@"), F.substring(tail, F.lit(2), F.length(tail))))
+            .drop("_t", "_k", "_r", "_m", "_parts", "_s", "_p", "_o", "_end"))
 
 
 def read_ntriples(lines: DataFrame, predicates: Iterable[str] | None = None,

@@ -37,3 +37,15 @@ def test_edge_lines(spark):
 def test_edge_rejects(spark):
     rej = {r.line_id: r.reason for r in ntriples_rejects(_lines(spark)).collect()}
     assert rej == {2: "syntax", 6: "syntax"}
+
+
+def test_quotes_separators_and_undecodable_escapes(spark):
+    """Made-up lines: each is one valid triple, and no escape stops the job."""
+    objects = [r'"He said \"hi\". #tag"', '"a b\u0085c"', r'"lone \uD83D end"', r'"beyond \UFFFFFFFF"',
+               r'"x\"^^<y>"', r'"back\\"@en', r'"12"^^<http://example.org/int>']
+    rows = [(i, f"<s> <p> {o} .") for i, o in enumerate(objects)]
+    lines = spark.createDataFrame(rows, "line_id long, line string")
+    got = {r["line_id"]: (r["object"], r["datatype"], r["lang"]) for r in read_ntriples(lines).collect()}
+    assert got == {0: ('He said "hi". #tag', None, None), 1: ("a b\u0085c", None, None), 2: (r"lone \uD83D end", None, None),
+                   3: (r"beyond \UFFFFFFFF", None, None), 4: ('x"^^<y>', None, None), 5: ("back\\", None, "en"),
+                   6: ("12", "http://example.org/int", None)}
