@@ -6,7 +6,7 @@ one of random strings and one of ordinary identifiers: a run counts as a secret
 log-likelihood ratio per character favours randomness clearly.
 
 The random model learns from hashes in hexadecimal, base 64 and upper case, the ordinary
-one from the long runs that the corpus itself holds outside the rules' finds. Both are
+one from the corpus's own long runs that hold no digit and touch none of the rules' finds. Both are
 transition counts summed in Spark; only the table of character pairs reaches the driver.
 
 Defined cases: a null text is empty; offsets count code points, ends are exclusive; runs that
@@ -112,7 +112,7 @@ def find_secrets(docs: DataFrame, least_ratio: float = 0.5, id_col: str = "doc_i
     scanned = materialise(docs.select(F.col(id_col).alias("doc_id"), _scan(F.col(text_col)).alias("found"))
                           .select("doc_id", "found.spans", "found.runs"), "secret-scan")
     ratios = log_ratios(transition_counts(random_strings(docs.sparkSession)),
-                        transition_counts(scanned.select(F.explode("runs.run").alias("run"))))
+                        transition_counts(scanned.select(F.explode("runs.run").alias("run")).where(~F.col("run").rlike("[0-9]"))))
     both = F.concat("spans", _random_spans(F.col("runs"), ratios, least_ratio))
     ordered = F.array_sort(F.transform(both, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))))
     return scanned.select("doc_id", ordered.alias("spans"))
