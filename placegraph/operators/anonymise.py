@@ -34,12 +34,18 @@ def _namespaced(triples: DataFrame, vocab: Vocabulary) -> dict[str, F.Column]:
     }
 
 
+def _plain(x: F.Column) -> F.Column:
+    """A double as text without an exponent, which point literals don't allow."""
+    text = x.cast("string")
+    return F.when(text.contains("E"), F.rtrim(F.call_function("format_number", x, F.lit("0.00000000000000000000")), F.lit("0"))).otherwise(text)
+
+
 def jitter_point(obj: F.Column, subject: F.Column, seed: int = JITTER_SEED) -> F.Column:
     """WKT literal with both coordinates moved by d·1e-6, d fixed by the subject; unreadable points kept."""
     d = subject_offset(subject, 9, seed).cast("double") * F.lit(1e-6)
     lon, lat = wkt_lon(obj), wkt_lat(obj)
     prefix = F.regexp_extract(obj, r"^\s*(<[^>]*>\s*)?", 0)
-    moved = F.concat(prefix, F.lit("POINT("), (lon + d).cast("string"), F.lit(" "), (lat + d).cast("string"),
+    moved = F.concat(prefix, F.lit("POINT("), _plain(lon + d), F.lit(" "), _plain(lat + d),
                      F.lit(")"))
     return F.when(lon.isNotNull() & lat.isNotNull() & obj.rlike(WKT_POINT), moved).otherwise(obj)
 

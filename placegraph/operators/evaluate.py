@@ -80,7 +80,7 @@ def nmi_table(cells: DataFrame, group: list[str], k: str = "cluster_id", j: str
     nj = _entropy_terms(cells, group, j).withColumnRenamed("_m", "_nj")
     N = F.col("_N").cast("double")
     mi = (cells.join(total, group).join(nk, group + [k]).join(nj, group + [j])
-          .groupBy(*group).agg(F.sum((F.col("n") / N) * F.log(N * F.col("n") / (F.col("_nk") * F.col("_nj"))))
+          .groupBy(*group).agg(F.sum((F.col("n") / N) * F.log(N * F.col("n") / (F.col("_nk").cast("double") * F.col("_nj"))))
                                .alias("mi")))
     hk = nk.join(total, group).groupBy(*group).agg(
         (-F.sum((F.col("_nk") / N) * F.log(F.col("_nk") / N))).alias("h_clusters"))
@@ -98,7 +98,7 @@ def nmi(cells: DataFrame) -> DataFrame:
 
 def _c2(m: Column) -> Column:
     m = m.cast("bigint")
-    return F.shiftright(m * (m - 1), 1)
+    return F.when(m % 2 == 0, F.shiftright(m, 1) * (m - 1)).otherwise(m * F.shiftright(m - 1, 1))  # halved first: no overflow
 
 
 def rand_index(cells: DataFrame) -> DataFrame:
@@ -173,7 +173,7 @@ def run_agreement(results: DataFrame) -> DataFrame:
     b = m.select(F.col("run_id").alias("run_b"), "poi_id", F.col("cluster_id").alias("j"))
     cells = (a.join(b, "poi_id").where(F.col("run_a") < F.col("run_b"))
              .groupBy("run_a", "run_b", "k", "j").agg(F.count(F.lit(1)).alias("n")))
-    runs = m.select("run_id").distinct()
+    runs = results.select("run_id").distinct()  # also runs in which no POI has a single cluster
     pairs = (runs.select(F.col("run_id").alias("run_a"))
              .join(runs.select(F.col("run_id").alias("run_b")), F.col("run_a") < F.col("run_b")))
     scores = nmi_table(cells, ["run_a", "run_b"], "k", "j")

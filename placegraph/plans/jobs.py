@@ -23,7 +23,7 @@ from placegraph.operators.labels import label_clusters
 from placegraph.operators.subgraph import cluster_subgraph
 from placegraph.plans import inputs as I
 from placegraph.plans import queries as Q
-from placegraph.session import new_output_dir
+from placegraph.session import new_output_dir, run_stamp
 from placegraph.sinks.writers import (read_latest, write_ntriples, write_outlier_triples, write_version)
 from placegraph.sources.ntriples import ntriples_rejects, read_ntriples
 from placegraph.sources.tables import read_table, table_path
@@ -32,6 +32,12 @@ from placegraph.vocab import DEFAULT_VOCAB as V
 
 
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
+    """A new folder for this run, so that a job can run again with the same ``out_dir``."""
+    return f"{out_dir.rstrip('/')}/{run_stamp()}" if out_dir else new_output_dir(spark, name)
+
+
+def _lasting_out(spark: SparkSession, name: str, out_dir: str | None) -> str:
+    """The same folder for every run with an ``out_dir``: for versioned tables and resumed streams."""
     return out_dir.rstrip("/") if out_dir else new_output_dir(spark, name)
 
 
@@ -49,9 +55,9 @@ def outlier_detection_job(spark: SparkSession, d: str, out_dir: str | None = Non
 
 def poi_table_build(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
     """Assemble the POI table from the three line tables and write it as a new table version."""
-    out = _out(spark, "poi_table", out_dir)
+    out = _lasting_out(spark, "poi_table", out_dir)
     for name in ("poi_lines", "term_lines", "review_lines"):
-        ntriples_rejects(read_table(spark, d, name)).write.parquet(f"{out}/rejects/{name}")
+        write_version(ntriples_rejects(read_table(spark, d, name)), f"{out}/rejects/{name}")
     write_version(I.pois(spark, d), f"{out}/pois")
     return read_latest(spark, f"{out}/pois")
 
@@ -159,7 +165,7 @@ def cluster_json_export(spark: SparkSession, d: str, out_dir: str | None = None)
     stored = spark.read.parquet(f"{out}/rows")
     stored.orderBy("size", "cluster_id").write.json(f"{out}/clusters")
     X.clusters_summary(stored).write.json(f"{out}/summary")
-    return stored
+    return stored.orderBy("size", "cluster_id")
 
 
 def cluster_label_export(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
@@ -189,9 +195,9 @@ def labelled_points_csv(spark: SparkSession, d: str, out_dir: str | None = None)
 
 def ntriples_ingest_stream(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
     """Stream the base line table into a triples table and a quarantine table."""
-    out = _out(spark, "ntriples_ingest", out_dir)
+    out = _lasting_out(spark, "ntriples_ingest", out_dir)
     schema = spark.read.parquet(table_path(d, "poi_lines")).schema
-    lines = S.line_stream(spark, d, schema, pattern="poi_lines.parquet", files_per_trigger=1)
+    lines = S.line_stream(spark, table_path(d, "poi_lines"), schema, files_per_trigger=1)
     for q in S.start_ntriples_ingest(lines, f"{out}/triples", f"{out}/quarantine", f"{out}/checkpoint"):
         q.awaitTermination()
     return spark.read.parquet(f"{out}/triples")
@@ -199,8 +205,8 @@ def ntriples_ingest_stream(spark: SparkSession, d: str, out_dir: str | None = No
 
 def review_rating_stream(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
     """Stream the second-source lines into the per-POI rating state table."""
-    out = _out(spark, "review_ratings", out_dir)
+    out = _lasting_out(spark, "review_ratings", out_dir)
     schema = spark.read.parquet(table_path(d, "review_lines")).schema
-    lines = S.line_stream(spark, d, schema, pattern="review_lines.parquet", files_per_trigger=1)
+    lines = S.line_stream(spark, table_path(d, "review_lines"), schema, files_per_trigger=1)
     S.start_rating_state(lines, f"{out}/state", f"{out}/checkpoint").awaitTermination()
     return S.read_rating_state(spark, f"{out}/state")

@@ -21,14 +21,16 @@ from placegraph.sources.ntriples import TRIPLE_COLUMNS, parse_lines
 from placegraph.vocab import DEFAULT_VOCAB, Vocabulary
 
 
-def line_stream(spark: SparkSession, folder: str, schema, pattern: str | None = None,
-                files_per_trigger: int | None = None) -> DataFrame:
+def line_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the rows of a Parquet table stored as one file or as a folder of part files.
+
+    A file source takes a single file only through a glob, so the path is written as one.
+    """
     r = spark.readStream.schema(schema)
-    if pattern:
-        r = r.option("pathGlobFilter", pattern)
     if files_per_trigger:
         r = r.option("maxFilesPerTrigger", files_per_trigger)
-    return r.parquet(folder)
+    path = path.rstrip("/")
+    return r.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def start_ntriples_ingest(lines: DataFrame, triples_path: str, quarantine_path: str,
