@@ -112,8 +112,8 @@ def test_secrets_keep_rule_finds_and_add_random_runs(spark):
     texts = {1: f'x Password: "{key[:20]}" y', 2: "é AKIA" + "ABCDEFGH23456789 token=short", 3: None, 4: "api_key = qK7zP0vX9LmR2tYw8BnC4d here",
              5: "see Zx81QpLm09VbTr55KwYd72Hs now", 6: "an internationalisationframework here"}
     draw = random.Random(5)
-    parts = "Stone River Light Over Green House Walks Quickly Zebra Knight Vector".split()
-    texts[7] = " ".join("".join(draw.sample(parts, 4)) for _ in range(500))
+    syllable = [c + v for c in "bcdfghjklmnpqrstvwxyz" for v in "aeiou"]
+    texts[7] = " ".join("".join("".join(draw.choices(syllable, k=3)).title() for _ in range(4)) for _ in range(2000))
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     spans = {r["doc_id"]: r["s"] for r in secret_scan.find_secrets(docs).select("doc_id", secret_scan.span_list(F.col("spans")).alias("s")).collect()}
     assert spans == {1: "assign:2:33,hex:13:33", 2: "access:2:22", 3: "", 4: "assign:0:32", 5: "random:4:28", 6: "", 7: ""}
