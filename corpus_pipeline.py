@@ -24,14 +24,18 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id.
 
-    Rows that share an id count as one document.
+    Documents without id come last. Rows that share an id but not the text are judged apart;
+    of rows that share both, one stays.
     """
-    groups = materialise(simhash.near_duplicates(docs), "duplicate-groups")
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = docs.join(kept, "doc_id", "left_semi")
-    single = once.join(repeated, "doc_id", "left_anti")
-    return single.unionByName(once.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    key = {"_id": F.coalesce("doc_id", F.lit((1 << 63) - 1)), "_text_hash": F.xxhash64("text")}
+    keyed = docs.withColumns(key)
+    groups = simhash.near_duplicates(keyed.select("text", F.struct(*key).alias("key")), id_col="key")
+    kept = materialise(groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows"))
+                       .select("doc_id.*", "_rows"), "duplicate-groups")
+    # merge joins at every size: the kept ids grow with the documents. Both read one shuffle of the texts
+    single = keyed.join(kept.where("_rows = 1").hint("merge"), list(key))
+    repeated = keyed.join(kept.where("_rows > 1").hint("merge"), list(key)).dropDuplicates(list(key))
+    return single.unionByName(repeated).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
