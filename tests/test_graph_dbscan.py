@@ -3,6 +3,8 @@
 import itertools
 import random
 
+import pytest
+
 from placegraph.operators.dbscan import dbscan
 from placegraph.operators.graph import connected_components
 from placegraph.operators.spatial import neighbour_pairs
@@ -38,13 +40,15 @@ def test_components_match_union_find(spark):
     assert got == want
 
 
-def brute_neighbours(points, eps):
-    return {(a, b) for (a, x1, y1), (b, x2, y2) in itertools.permutations(points, 2)
-            if abs(x1 - x2) <= eps and abs(y1 - y2) <= eps}
+def brute_neighbours(points, eps, metric="linf"):
+    def near(dx, dy):
+        return max(abs(dx), abs(dy)) <= eps if metric == "linf" else (dx * dx + dy * dy) ** 0.5 <= eps
+
+    return {(a, b) for (a, x1, y1), (b, x2, y2) in itertools.permutations(points, 2) if near(x1 - x2, y1 - y2)}
 
 
-def brute_dbscan(points, eps, min_pts):
-    nb = brute_neighbours(points, eps)
+def brute_dbscan(points, eps, min_pts, metric="linf"):
+    nb = brute_neighbours(points, eps, metric)
     adj = {p[0]: set() for p in points}
     for a, b in nb:
         adj[a].add(b)
@@ -69,16 +73,20 @@ def made_up_points():
     return pts
 
 
-def test_neighbours_match_nested_loop(spark):
+@pytest.mark.parametrize("block_size", [2000, 7])
+def test_neighbours_match_nested_loop(spark, block_size):
     pts = made_up_points()
-    df = spark.createDataFrame(pts, "poi_id bigint, lon double, lat double")
-    got = {(r.src, r.dst) for r in neighbour_pairs(df, 0.01).collect()}
-    assert got == brute_neighbours(pts, 0.01)
+    df = spark.createDataFrame(pts + [(900, float("nan"), 0.0), (901, None, 0.0)], "poi_id bigint, lon double, lat double")
+    got = [(r.src, r.dst) for r in neighbour_pairs(df, 0.01, block_size=block_size).collect()]
+    assert len(got) == len(set(got)) and set(got) == brute_neighbours(pts, 0.01)
 
 
-def test_dbscan_matches_definition(spark):
-    pts = made_up_points()
+@pytest.mark.parametrize("metric, min_pts", [("linf", 1), ("linf", 2), ("linf", 4), ("euclidean", 2)])
+def test_dbscan_matches_definition(spark, metric, min_pts):
+    rnd = random.Random(min_pts)
+    # dense clumps in neighbouring cells, some of which touch only at a corner
+    clumps = [(1000 * k + i, -0.3 + k * 0.0137 + rnd.uniform(0, 0.006), 0.7 - k * 0.0131 + rnd.uniform(0, 0.006)) for k in range(1, 9) for i in range(25)]
+    pts = made_up_points() + clumps
     df = spark.createDataFrame(pts, "poi_id bigint, lon double, lat double")
-    for min_pts in (1, 2, 4):
-        got = {r.poi_id: (r.cluster_id, r.role) for r in dbscan(df, 0.01, min_pts).collect()}
-        assert got == brute_dbscan(pts, 0.01, min_pts)
+    got = {r.poi_id: (r.cluster_id, r.role) for r in dbscan(df, 0.01, min_pts, metric).collect()}
+    assert got == brute_dbscan(pts, 0.01, min_pts, metric)
