@@ -18,11 +18,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
 from placegraph.functions.terms import jaccard
+from placegraph.operators.ranking import row_number_within
+from placegraph.session import checkpoint_dir
 
 
 def one_hot(pois: DataFrame, binary: bool = True) -> DataFrame:
     """(poi_id, features) sparse one-hot vectors of the categories."""
-    df = pois.select("poi_id", F.array_distinct("categories").alias("categories")).persist()
+    checkpoint_dir(pois.sparkSession)
+    df = pois.select("poi_id", F.array_distinct("categories").alias("categories")).checkpoint()
     distinct = df.select(F.explode("categories")).distinct().count()  # the default vocabulary size drops rare categories
     model = CountVectorizer(inputCol="categories", outputCol="features", binary=binary, minDF=1.0,
                             vocabSize=max(distinct, 1)).fit(df)
@@ -30,15 +33,41 @@ def one_hot(pois: DataFrame, binary: bool = True) -> DataFrame:
 
 
 def word2vec_encoding(pois: DataFrame, dims: int = 100, iterations: int = 1, seed: int = 1,
-                      min_count: int = 1) -> DataFrame:
-    """(poi_id, vector array<double>): mean word vector of each POI's sorted categories."""
+                      min_count: int = 1, partitions: int | None = None) -> DataFrame:
+    """(poi_id, vector array<double>): mean word vector of each POI's sorted categories.
+
+    Training runs in ``partitions`` tasks (default: the session's default parallelism).
+    """
     df = pois.select("poi_id", F.array_sort(F.array_distinct("categories")).alias("categories"))
     w2v = Word2Vec(vectorSize=dims, minCount=min_count, maxIter=iterations, seed=seed,
-                   inputCol="categories", outputCol="features")
+                   numPartitions=partitions or pois.sparkSession.sparkContext.defaultParallelism, inputCol="categories", outputCol="features")
     model = w2v.fit(df)
     return model.transform(df).select("poi_id", vector_to_array("features").alias("vector"))
 
 
+def one_hot_records(pois: DataFrame) -> DataFrame:
+    """(poi_id, dims, positions, values): one-hot vectors with positions in category order.
+
+    Categories are numbered by a distributed ranking, so no vocabulary reaches the driver.
+    """
+    rows = pois.select("poi_id", F.explode(F.array_distinct("categories")).alias("category"))
+    numbered = row_number_within(rows.select(F.lit(0).alias("_all"), "category").distinct(), ["_all"], ["category"], "_rank")
+    dims = numbered.agg(F.count(F.lit(1)).cast("int").alias("dims"))
+    found = (rows.join(numbered, "category").groupBy("poi_id")
+             .agg(F.array_sort(F.collect_set(F.col("_rank") - 1)).alias("positions")))
+    none = F.array().cast("array<int>")
+    return (pois.select("poi_id").join(found, "poi_id", "left").crossJoin(F.broadcast(dims))
+            .select("poi_id", "dims", F.coalesce("positions", none).alias("positions"))
+            .withColumn("values", F.transform("positions", lambda p: F.lit(1.0))))
+
+
+def vector_records(vectors: DataFrame, column: str) -> DataFrame:
+    """(poi_id, dims, positions, values) of dense vectors: their non-zero elements."""
+    used = F.filter(F.transform(column, lambda v, i: F.struct(i.alias("i"), v.alias("v"))), lambda e: e["v"] != 0)
+    return (vectors.select("poi_id", F.size(column).alias("dims"), used.alias("_used"))
+            .select("poi_id", "dims", F.col("_used.i").alias("positions"), F.col("_used.v").alias("values")))
+
+
 def _classical_scaling(d2: np.ndarray, dims: int) -> tuple[np.ndarray, np.ndarray]:
     """Landmark coordinates' pseudo-inverse map (dims × L) and mean squared distances (L)."""
     n = d2.shape[0]

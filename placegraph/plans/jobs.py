@@ -24,8 +24,8 @@ from placegraph.operators.subgraph import cluster_subgraph
 from placegraph.plans import inputs as I
 from placegraph.plans import queries as Q
 from placegraph.session import new_output_dir, run_stamp
-from placegraph.sinks.writers import (read_latest, write_ntriples, write_outlier_triples, write_version)
-from placegraph.sources.ntriples import ntriples_rejects, read_ntriples
+from placegraph.sinks.writers import (read_latest, require_same_rows, write_ntriples, write_outlier_triples, write_version)
+from placegraph.sources.ntriples import ntriples_rejects, read_ntriples, read_ntriples_files
 from placegraph.sources.tables import read_table, table_path
 from placegraph.streaming import ingest as S
 from placegraph.vocab import DEFAULT_VOCAB as V
@@ -91,8 +91,8 @@ def category_clustering_job(spark: SparkSession, d: str, out_dir: str | None = N
     members = E.cluster_members(assigned, pois)
     labels = label_clusters(members)
     labels.write.json(f"{out}/labels")
-    nested = X.nested_clusters(members.where(F.col("run_id") == "pic").drop("run_id"))
-    nested.write.json(f"{out}/clusters_pic")
+    X.cluster_records(members).write.json(f"{out}/clusters")
+    X.run_summaries(members).write.json(f"{out}/summary")
     return assigned
 
 
@@ -168,6 +168,55 @@ def cluster_json_export(spark: SparkSession, d: str, out_dir: str | None = None)
     return stored.orderBy("size", "cluster_id")
 
 
+def cluster_json_roundtrip(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Export the clusters of all runs as JSON, read them back and fail if a member moved or got lost."""
+    out = _out(spark, "cluster_json_roundtrip", out_dir)
+    Q.cluster_members(spark, d).write.parquet(f"{out}/members")
+    members = spark.read.parquet(f"{out}/members")
+    X.cluster_records(members).write.json(f"{out}/clusters")
+    X.run_summaries(members).write.json(f"{out}/summary")
+    stored = X.record_members(spark.read.schema(X.RECORD_SCHEMA).json(f"{out}/clusters"))
+    keys = ["run_id", "cluster_id", "poi_id"]
+    require_same_rows(members.select(keys), stored.select(keys), "cluster members")
+    require_same_rows(spark.read.schema(X.SUMMARY_SCHEMA).json(f"{out}/summary"), X.run_summaries(stored), "cluster sizes")
+    return stored
+
+
+def similarity_pairs_export(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Write the Jaccard pairs as JSON records and read them back.
+
+    ``similarity.stored_distances`` answers requests for any two POIs from these records.
+    """
+    out = _out(spark, "similarity_pairs", out_dir)
+    pairs = Q.jaccard_pairs(spark, d).select(F.col("src").alias("poi1"), F.col("dst").alias("poi2"), "distance")
+    pairs.write.json(f"{out}/pairs")
+    return spark.read.schema(pairs.schema).json(f"{out}/pairs")
+
+
+def encoding_exports(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Write one-hot, word-vector and scaling encodings as JSON, one record per POI, and read them back."""
+    out = _out(spark, "encodings", out_dir)
+    I.pois(spark, d).select("poi_id", "categories").write.parquet(f"{out}/pois")
+    pois = spark.read.parquet(f"{out}/pois")
+    N.one_hot_records(pois).write.json(f"{out}/json/encoding=onehot")
+    N.vector_records(N.word2vec_encoding(pois), "vector").write.json(f"{out}/json/encoding=word2vec")
+    N.vector_records(N.mds_coordinates(pois), "coordinate").write.json(f"{out}/json/encoding=mds")
+    return (spark.read.schema("encoding string, poi_id bigint, dims int, positions array<int>, values array<double>")
+            .json(f"{out}/json").select("encoding", "poi_id", "dims", "positions", "values"))
+
+
+def outlier_triples_roundtrip(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Write the outliers as N-Triples, parse the files and fail if a row changed."""
+    out = _out(spark, "outlier_roundtrip", out_dir)
+    Q.outliers(spark, d).write.parquet(f"{out}/outliers")
+    outliers = spark.read.parquet(f"{out}/outliers").select("subject", "property", "value")
+    write_outlier_triples(outliers, f"{out}/nt")
+    parsed = read_ntriples(read_ntriples_files(spark, f"{out}/nt")).select(
+        "subject", F.col("predicate").alias("property"), F.col("object").cast("double").alias("value"))
+    require_same_rows(outliers, parsed, "outlier triples")
+    return parsed
+
+
 def cluster_label_export(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, "cluster_labels", out_dir)
     Q.cluster_label_rows(spark, d).write.json(f"{out}/labels")

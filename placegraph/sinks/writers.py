@@ -24,12 +24,20 @@ def write_ntriples(triples: DataFrame, path: str) -> str:
 
 def write_outlier_triples(outliers: DataFrame, path: str) -> str:
     """Outliers as '<subject> <property> "value" .' lines."""
-    line = F.concat(F.lit("<"), F.col("subject"), F.lit("> <"), F.col("property"), F.lit('> "'),
+    subject = F.when(F.col("subject").startswith("_:"), F.col("subject")).otherwise(F.concat(F.lit("<"), F.col("subject"), F.lit(">")))
+    line = F.concat(subject, F.lit(" <"), F.col("property"), F.lit('> "'),
                     F.col("value").cast("string"), F.lit('" .'))
     outliers.select(line.alias("value")).write.mode("errorifexists").text(path)
     return path
 
 
+def require_same_rows(written: DataFrame, read: DataFrame, what: str) -> None:
+    """Raise ``ValueError`` unless both frames hold the same rows, each as often."""
+    lost, added = written.exceptAll(read).count(), read.exceptAll(written).count()
+    if lost or added:
+        raise ValueError(f"{what}: {lost} rows lost and {added} rows added between writing and reading")
+
+
 def write_version(df: DataFrame, table_root: str, fmt: str = "parquet", **options) -> str:
     """Write ``df`` as a new version of the table at ``table_root``; returns the version path."""
     path = f"{table_root.rstrip('/')}/{run_stamp()}"

@@ -137,7 +137,7 @@ def read_ntriples_files(spark: SparkSession, path: str, pattern: str | None = No
     names further (``pathGlobFilter``). ``line_id`` is the file position of the line:
     stable for the same files, so reruns and retried tasks give the same ids.
     """
-    reader = spark.read.option("lineSep", "\n")
+    reader = spark.read
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     df = reader.text(path).withColumnRenamed("value", "line")

@@ -9,22 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+READ_PARTITIONS_CONF = "spark.placegraph.readPartitions"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
-    """The table as a DataFrame, spread over at least ``min_partitions`` tasks.
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The table as a DataFrame, in the partitions of its scan.
 
-    Parquet splits only at row-group boundaries, so a small table written as one file
-    scans in one or two tasks and every projection over it (such as the N-Triples parse)
-    runs on one core. When the scan has fewer partitions than ``min_partitions`` (default:
-    the session's default parallelism) the rows are spread round-robin first. A large
-    table already scans in thousands of splits and is read as is, with no shuffle.
+    Parquet splits only at row-group boundaries, so a table written as one file may scan in
+    one or two tasks. For such tables, set ``spark.placegraph.readPartitions`` to a number of
+    partitions: rows are then spread over that many tasks before they are parsed.
     """
     df = spark.read.parquet(table_path(tables_dir, name))
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        df = df.repartition(want)
-    return df
+    spread = spark.conf.get(READ_PARTITIONS_CONF, None)
+    return df.repartition(int(spread)) if spread else df
