@@ -19,7 +19,10 @@ from placegraph.operators import exports as X
 from placegraph.operators import outliers as O
 from placegraph.operators import pois as P
 from placegraph.operators import similarity as J
+from placegraph.operators.areas import similar_areas
+from placegraph.operators.hotspots import cell_records, hot_cells
 from placegraph.operators.labels import label_clusters
+from placegraph.operators.records import poi_records
 from placegraph.operators.subgraph import cluster_subgraph
 from placegraph.plans import inputs as I
 from placegraph.plans import queries as Q
@@ -96,6 +99,30 @@ def category_clustering_job(spark: SparkSession, d: str, out_dir: str | None = N
     return assigned
 
 
+def similar_areas_job(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Find and label areas where POIs of similar categories lie close together, and write them."""
+    out = _out(spark, "similar_areas", out_dir)
+    I.pois(spark, d).write.parquet(f"{out}/pois")
+    similar_areas(spark.read.parquet(f"{out}/pois"), Q.EPS, Q.STRONG_SIMILARITY, Q.MIN_PTS).write.parquet(f"{out}/areas")
+    return spark.read.parquet(f"{out}/areas")
+
+
+def hotspots_job(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Rank the map cells with the highest scores in and around them, and write their outlines."""
+    out = _out(spark, "hotspots", out_dir)
+    hot_cells(I.delimited(spark, d), k=Q.TOP_K).write.parquet(f"{out}/cells")
+    stored = spark.read.parquet(f"{out}/cells")
+    cell_records(stored).write.text(f"{out}/records")
+    return stored
+
+
+def poi_records_job(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Flatten the base triples into one current record per POI, written as a new table version."""
+    out = _lasting_out(spark, "poi_records", out_dir)
+    write_version(poi_records(read_ntriples(I.base_lines(spark, d), keep=["loaded_at"])), f"{out}/records")
+    return read_latest(spark, f"{out}/records")
+
+
 def location_clustering_job(spark: SparkSession, d: str, out_dir: str | None = None,
                             eps: float = Q.EPS, min_pts: int = Q.MIN_PTS) -> DataFrame:
     """DBSCAN the POIs, write assignments and every cluster's sub-graph of triples."""
@@ -257,5 +284,6 @@ def review_rating_stream(spark: SparkSession, d: str, out_dir: str | None = None
     out = _lasting_out(spark, "review_ratings", out_dir)
     schema = spark.read.parquet(table_path(d, "review_lines")).schema
     lines = S.line_stream(spark, table_path(d, "review_lines"), schema, files_per_trigger=1)
-    S.start_rating_state(lines, f"{out}/state", f"{out}/checkpoint").awaitTermination()
-    return S.read_rating_state(spark, f"{out}/state")
+    S.start_rating_updates(lines, f"{out}/updates", f"{out}/checkpoint").awaitTermination()
+    S.merge_rating_updates(spark, f"{out}/updates", f"{out}/ratings")
+    return read_latest(spark, f"{out}/ratings").drop("batch_id")

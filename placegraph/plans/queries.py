@@ -384,6 +384,13 @@ def kmeans_mds(spark: SparkSession, d: str) -> DataFrame:
     return kmeans(mds_coordinates(spark, d), 10, 5, seed=1, features_col="coordinate")
 
 
+def assign_new_pois(spark: SparkSession, d: str) -> DataFrame:
+    """Clusters of the POIs that the stored k-means runs left out, without clustering again."""
+    from placegraph.operators.cluster import assign_to_nearest
+    vectors, results = I.poi_vectors(spark, d), I.cluster_results(spark, d)
+    return assign_to_nearest(vectors, results, MDS_RUN, 2).unionByName(assign_to_nearest(vectors, results, W2V_RUN, 8))
+
+
 def pic_clustering(spark: SparkSession, d: str) -> DataFrame:
     from placegraph.operators.cluster import power_iteration
     p = I.pois(spark, d)

@@ -6,9 +6,9 @@ arrival order). The checkpoint folders make restarts exactly-once:
 * triples and rejects are two stateless queries writing to Parquet file sinks, whose
   commit logs expose only completed micro-batches;
 * ratings are a streaming aggregation (max rating, max review count, last load time per
-  POI) in update mode; each micro-batch appends its changed keys, and the state table is
-  the per-key maximum over those rows, so a replayed batch changes nothing. No watermark:
-  late lines are never dropped.
+  POI) in update mode; each micro-batch appends its changed keys, and a merge upserts them
+  into a table with one row per POI. All values are maxima, so a replayed batch changes
+  nothing. No watermark: late lines are never dropped.
 """
 
 from __future__ import annotations
@@ -17,9 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from placegraph.functions.terms import id_after, to_double
+from placegraph.sinks.writers import latest_version, read_latest, write_version
 from placegraph.sources.ntriples import TRIPLE_COLUMNS, parse_lines
 from placegraph.vocab import DEFAULT_VOCAB, Vocabulary
 
+UPDATE_SCHEMA = "poi_id bigint, rating double, reviews bigint, last_loaded timestamp, batch_id bigint"
+
 
 def line_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the rows of a Parquet table stored as one file or as a folder of part files.
@@ -66,11 +69,11 @@ def rating_updates(lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCAB) -> DataF
                                       F.max("loaded_at").alias("last_loaded"))
 
 
-def start_rating_state(lines: DataFrame, state_path: str, checkpoint: str,
-                       vocab: Vocabulary = DEFAULT_VOCAB, available_now: bool = True) -> StreamingQuery:
-    """Start the streaming upsert of per-POI rating state into ``state_path``."""
+def start_rating_updates(lines: DataFrame, updates_path: str, checkpoint: str,
+                         vocab: Vocabulary = DEFAULT_VOCAB, available_now: bool = True) -> StreamingQuery:
+    """Start the streaming aggregation; each micro-batch adds its changed POIs to ``updates_path``."""
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(state_path)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("batch_id").parquet(updates_path)
 
     w = (rating_updates(lines, vocab).writeStream.outputMode("update").foreachBatch(append_batch)
          .option("checkpointLocation", checkpoint))
@@ -78,8 +81,15 @@ def start_rating_state(lines: DataFrame, state_path: str, checkpoint: str,
     return w.start()
 
 
-def read_rating_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """The current state table: one row per POI (the maxima over all appended updates)."""
-    return (spark.read.parquet(state_path).groupBy("poi_id")
-            .agg(F.max("rating").alias("rating"), F.max("reviews").alias("reviews"),
-                 F.max("last_loaded").alias("last_loaded")))
+def merge_rating_updates(spark: SparkSession, updates_path: str, table_root: str) -> None:
+    """Upsert the updates of finished micro-batches into the rating table, one row per POI.
+
+    Only batches since the last merge are read. The merged table becomes a new version, so
+    readers never see half of it. ``batch_id`` is the last batch that changed a POI.
+    """
+    updates = spark.read.schema(UPDATE_SCHEMA).parquet(updates_path)
+    if latest_version(spark, table_root):
+        table = read_latest(spark, table_root)
+        merged = table.agg(F.max("batch_id")).first()[0]
+        updates = table.unionByName(updates if merged is None else updates.where(F.col("batch_id") > merged))
+    write_version(updates.groupBy("poi_id").agg(*[F.max(c).alias(c) for c in ("rating", "reviews", "last_loaded", "batch_id")]), table_root)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from placegraph.operators.anonymise import jitter_point
 from placegraph.plans import jobs
 from placegraph.functions.terms import wkt_lon
+from placegraph.streaming.ingest import rating_updates
 
 
 @pytest.fixture()
@@ -36,3 +37,14 @@ def test_jittered_points_near_zero_stay_readable(spark):
     made_up = spark.range(20).select(F.lit("POINT(0 0)").alias("p"), F.concat(F.lit("s"), "id").alias("s"))
     moved = made_up.select(jitter_point(F.col("p"), F.col("s")).alias("p"))
     assert moved.where(wkt_lon(F.col("p")).isNull()).count() == 0
+
+
+def test_rating_table_has_one_row_per_poi_after_more_lines_arrive(spark, data_root, scratch):
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.001", "review_lines.parquet"))
+    parts = [lines.where("line_id % 2 = 0"), lines.where("line_id % 2 = 1").unionByName(lines.limit(20))]
+    for part in parts:
+        part.write.mode("append").parquet(f"{scratch}/review_lines.parquet")
+        found = jobs.review_rating_stream(spark, scratch, f"{scratch}/out")
+    again = jobs.review_rating_stream(spark, scratch, f"{scratch}/out")
+    want = sorted(map(repr, rating_updates(lines).collect()))
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, again.collect())) == want != []
