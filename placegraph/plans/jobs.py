@@ -8,6 +8,9 @@ read back from what it wrote, so the caller sees exactly the stored rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from placegraph.operators import anonymise as A
@@ -23,6 +26,7 @@ from placegraph.operators.areas import similar_areas
 from placegraph.operators.hotspots import cell_records, hot_cells
 from placegraph.operators.labels import label_clusters
 from placegraph.operators.records import poi_records
+from placegraph.operators.silhouette import silhouette_euclidean, silhouette_jaccard
 from placegraph.operators.subgraph import cluster_subgraph
 from placegraph.plans import inputs as I
 from placegraph.plans import queries as Q
@@ -65,6 +69,25 @@ def poi_table_build(spark: SparkSession, d: str, out_dir: str | None = None) ->
     return read_latest(spark, f"{out}/pois")
 
 
+def _category_clusterings(spark: SparkSession, pois: DataFrame, out: str, k: int) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Cluster POIs by category in four ways; assignments and encodings are written to ``out``.
+
+    Returns the assignments (run_id, cluster_id, poi_id) and each k-means run's (poi_id, vector).
+    """
+    found = {"onehot": N.one_hot(pois).withColumnRenamed("features", "vector"), "word2vec": N.word2vec_encoding(pois),
+             "mds": N.mds_coordinates(pois).withColumnRenamed("coordinate", "vector")}
+    encodings, runs = {}, {}
+    for name, encoding in found.items():
+        encoding.write.parquet(f"{out}/encodings/{name}")
+        encodings[f"kmeans_{name}"] = spark.read.parquet(f"{out}/encodings/{name}")
+        runs[f"kmeans_{name}"] = C.kmeans(encodings[f"kmeans_{name}"], k, 5, seed=1, features_col="vector")
+    J.jaccard_pairs(pois).write.parquet(f"{out}/pairs")
+    runs["pic"] = C.power_iteration(pois, spark.read.parquet(f"{out}/pairs"), k, 1)
+    named = [found.select(F.lit(name).alias("run_id"), "cluster_id", "poi_id") for name, found in runs.items()]
+    reduce(DataFrame.unionByName, named).write.parquet(f"{out}/assignments")
+    return spark.read.parquet(f"{out}/assignments"), encodings
+
+
 def category_clustering_job(spark: SparkSession, d: str, out_dir: str | None = None,
                             k: int = 10) -> DataFrame:
     """Encode categories four ways, cluster each with k, label, and export clusters as JSON.
@@ -72,25 +95,9 @@ def category_clustering_job(spark: SparkSession, d: str, out_dir: str | None = N
     Returns (run_id, cluster_id, poi_id) for the four clusterings.
     """
     out = _out(spark, "category_clustering", out_dir)
-    pois = I.pois(spark, d)
-    pois.write.parquet(f"{out}/pois")
+    I.pois(spark, d).write.parquet(f"{out}/pois")
     pois = spark.read.parquet(f"{out}/pois")
-    onehot = C.kmeans(N.one_hot(pois), k, 5, seed=1)
-    w2v = N.word2vec_encoding(pois)
-    w2v.write.parquet(f"{out}/word_vectors")
-    km_w2v = C.kmeans(spark.read.parquet(f"{out}/word_vectors"), k, 5, seed=1, features_col="vector")
-    pairs = J.jaccard_pairs(pois)
-    pairs.write.parquet(f"{out}/pairs")
-    pic = C.power_iteration(pois, spark.read.parquet(f"{out}/pairs"), k, 1)
-    mds = N.mds_coordinates(pois)
-    mds.write.parquet(f"{out}/mds")
-    km_mds = C.kmeans(spark.read.parquet(f"{out}/mds"), k, 5, seed=1, features_col="coordinate")
-    runs = None
-    for name, a in (("kmeans_onehot", onehot), ("kmeans_word2vec", km_w2v), ("pic", pic), ("kmeans_mds", km_mds)):
-        r = a.select(F.lit(name).alias("run_id"), "cluster_id", "poi_id")
-        runs = r if runs is None else runs.unionByName(r)
-    runs.write.parquet(f"{out}/assignments")
-    assigned = spark.read.parquet(f"{out}/assignments")
+    assigned, _ = _category_clusterings(spark, pois, out, k)
     members = E.cluster_members(assigned, pois)
     labels = label_clusters(members)
     labels.write.json(f"{out}/labels")
@@ -99,6 +106,31 @@ def category_clustering_job(spark: SparkSession, d: str, out_dir: str | None = N
     return assigned
 
 
+def clustering_comparison_job(spark: SparkSession, d: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
+    """Cluster POIs by category in four ways and score each by five metrics, to choose the best.
+
+    Power iteration leaves out POIs that share no category with others; here they form one more
+    cluster. Silhouettes use the distances that each way works with.
+    """
+    out = _out(spark, "clustering_comparison", out_dir)
+    I.pois(spark, d).write.parquet(f"{out}/pois")
+    pois = spark.read.parquet(f"{out}/pois")
+    assigned, encodings = _category_clusterings(spark, pois, f"{out}/clusterings", k)
+    assigned.withColumn("cluster_id", F.coalesce("cluster_id", F.lit(k).cast("bigint"))).write.parquet(f"{out}/compared")
+    compared = spark.read.parquet(f"{out}/compared")
+    vectors = reduce(DataFrame.unionByName, [
+        found.select(F.lit(name).alias("run_id"), "poi_id", (F.col("vector") if name != "kmeans_onehot" else vector_to_array("vector")).alias("vector"))
+        for name, found in encodings.items()])
+    silhouettes = (silhouette_euclidean(vectors, compared, list(encodings))
+                   .unionByName(silhouette_jaccard(compared.where("run_id = 'pic'"), pois)))
+    scores = (silhouettes.select("run_id", F.lit("silhouette").alias("metric"), F.col("silhouette").alias("value"))
+              .unionByName(E.evaluation_table(E.contingency(compared, pois))))
+    sizes = compared.groupBy("run_id").agg(F.count(F.lit(1)).alias("pois"), F.countDistinct("cluster_id").alias("clusters"))
+    (scores.join(sizes, "run_id").select(F.col("run_id").alias("algorithm"), "metric", "value", "pois", "clusters")
+     .write.parquet(f"{out}/comparison"))
+    return spark.read.parquet(f"{out}/comparison")
+
+
 def similar_areas_job(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
     """Find and label areas where POIs of similar categories lie close together, and write them."""
     out = _out(spark, "similar_areas", out_dir)

@@ -48,3 +48,10 @@ def test_rating_table_has_one_row_per_poi_after_more_lines_arrive(spark, data_ro
     again = jobs.review_rating_stream(spark, scratch, f"{scratch}/out")
     want = sorted(map(repr, rating_updates(lines).collect()))
     assert sorted(map(repr, found.collect())) == sorted(map(repr, again.collect())) == want != []
+
+
+def test_comparison_scores_every_clustering(spark, data_root, scratch):
+    found = jobs.clustering_comparison_job(spark, os.path.join(data_root, "sf0.001"), scratch).collect()
+    assert len({(r.algorithm, r.metric) for r in found}) == len(found) == 20
+    assert len({r.pois for r in found}) == 1 and all(1 <= r.clusters <= 11 for r in found)
+    assert all(r.value is None or (-1 if r.metric == "silhouette" else 0) <= r.value <= 1 for r in found)
