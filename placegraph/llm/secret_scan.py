@@ -5,23 +5,27 @@ other long run of key characters is judged by two first-order Markov models over
 one of random strings and one of ordinary identifiers: a run counts as a secret if its mean
 log-likelihood ratio per character favours randomness clearly.
 
-The random model learns from hashes in hexadecimal, base 64 and upper case, the ordinary
-one from the corpus's own long runs that hold no digit and touch none of the rules' finds. Both are
-transition counts summed in Spark; only the table of character pairs reaches the driver.
+Both models learn from fixed labelled samples (``key_samples``), never from the corpus: whether a
+run is a secret depends on the run alone, in a table of any size. The ordinary sample holds names
+with digits, such as versions, dates and counters.
 
 Defined cases: a null text is empty; offsets count code points, ends are exclusive; runs that
-overlap a rule's find are never added; repeated rows are scanned each; an empty corpus leaves
-the ordinary model uniform.
+overlap a rule's find are never added; repeated rows are scanned each.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterable
+from functools import cache
+from math import log
+from string import ascii_letters, digits
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from placegraph.llm.storage import materialise
+from placegraph.llm.key_samples import ordinary_identifiers, random_keys
 
 #: Kinds of finds in the order in which equal starts are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -30,7 +34,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 LEAST_ASSIGNED = 12
-ALPHABET = 66
+ALPHABET = ascii_letters + digits + "+/_=-"
+#: Share of each character's transitions that is spread evenly over the alphabet.
+SMOOTHING = 0.03
 SPANS = "array<struct<kind:int,start:long,end:long>>"
 SPAN = pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())])
 
@@ -47,75 +53,53 @@ def other_runs(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int,
             if all(m.end() <= start or end <= m.start() for _, start, end in spans)]
 
 
-def _scan(text: Column) -> Column:
-    """A struct column (spans, runs) of what one pass over a text finds."""
-    @F.arrow_udf(f"spans {SPANS}, runs array<struct<start:long,run:string>>")
-    def scan(texts: pa.Array) -> pa.Array:
-        spans, runs = [], []
-        for value in texts:
-            value = value.as_py() or ""
-            found = rule_spans(value)
-            spans.append([dict(zip(("kind", "start", "end"), s)) for s in found])
-            runs.append([{"start": start, "run": run} for start, run in other_runs(value, found)])
-        run = pa.struct([("start", pa.int64()), ("run", pa.string())])
-        return pa.StructArray.from_arrays([pa.array(spans, pa.list_(SPAN)), pa.array(runs, pa.list_(run))], names=["spans", "runs"])
-
-    return scan(text)
-
-
-def random_strings(spark: SparkSession, n: int = 20_000) -> DataFrame:
-    """(run) labelled samples of random strings: hashes of numbers in the usual spellings."""
-    digest = F.sha2(F.col("id").cast("string"), 256)
-    base64 = F.regexp_replace(F.base64(F.unhex(digest)), "=+$", "")
-    return spark.range(n).select(F.explode(F.array(digest, base64, F.upper(base64))).alias("run"))
+def transition_shares(runs: Iterable[str]) -> dict[str, float]:
+    """Probability of each pair of neighbouring characters given the first, smoothed by shares."""
+    counts = Counter()
+    for run in runs:
+        counts.update(map("".join, zip(run, run[1:])))
+    even, shares = 1 / len(ALPHABET), {}
+    for first in ALPHABET:
+        total = sum(counts[first + second] for second in ALPHABET)
+        for second in ALPHABET:
+            share = counts[first + second] / total if total else even
+            shares[first + second] = (1 - SMOOTHING) * share + SMOOTHING * even
+    return shares
 
 
-def transition_counts(runs: DataFrame) -> dict[str, int]:
-    """How often each pair of neighbouring characters occurs in a column ``run``."""
-    pairs = F.transform(F.sequence(F.lit(1), F.length("run") - 1), lambda i: F.substring("run", i, F.lit(2)))
-    counted = runs.select(F.explode(pairs).alias("pair")).groupBy("pair").count()
-    return {r["pair"]: r["count"] for r in counted.collect()}  # at most ALPHABET squared rows
+@cache
+def log_ratios() -> dict[str, float]:
+    """Log-likelihood ratio of each transition: positive where random strings have it more often."""
+    random, ordinary = transition_shares(random_keys()), transition_shares(ordinary_identifiers())
+    return {pair: log(random[pair] / ordinary[pair]) for pair in random}
 
 
-def log_ratios(random: dict[str, int], ordinary: dict[str, int]) -> dict[str, float]:
-    """Log-likelihood ratio of each transition, with one count added to every transition."""
-    from math import log
+def looks_random(run: str, ratios: dict[str, float], least_ratio: float) -> bool:
+    """Whether the mean ratio over the transitions of a run exceeds ``least_ratio``."""
+    return sum(ratios[run[i:i + 2]] for i in range(len(run) - 1)) > least_ratio * (len(run) - 1)
 
-    def logs(counts: dict[str, int]) -> dict[str, float]:
-        totals: dict[str, int] = {}
-        for pair, n in counts.items():
-            totals[pair[0]] = totals.get(pair[0], 0) + n
-        return {pair: log((counts.get(pair, 0) + 1) / (totals.get(pair[0], 0) + ALPHABET)) for pair in {*random, *ordinary}}
 
-    a, b = logs(random), logs(ordinary)
-    return {pair: a[pair] - b[pair] for pair in a}
-
-
-def _random_spans(runs: Column, ratios: dict[str, float], least_ratio: float) -> Column:
+def _spans(text: Column, ratios: dict[str, float], least_ratio: float) -> Column:
+    """All finds of a text, from one pass over it."""
     @F.arrow_udf(SPANS)
-    def judge(lists: pa.Array) -> pa.Array:
-        found = []
-        for runs_of_text in lists:
-            found.append([{"kind": 3, "start": r["start"], "end": r["start"] + len(r["run"])} for r in runs_of_text.as_py()
-                          if sum(ratios.get(r["run"][i:i + 2], 0.0) for i in range(len(r["run"]) - 1)) > least_ratio * (len(r["run"]) - 1)])
-        return pa.array(found, pa.list_(SPAN))
+    def scan(texts: pa.Array) -> pa.Array:
+        spans = []
+        for value in texts:
+            value = value.as_py() or ""
+            found = rule_spans(value)
+            found += [(3, start, start + len(run)) for start, run in other_runs(value, found) if looks_random(run, ratios, least_ratio)]
+            spans.append([dict(zip(("kind", "start", "end"), s)) for s in sorted(found, key=lambda s: (s[1], s[0], s[2]))])
+        return pa.array(spans, pa.list_(SPAN))
 
-    return judge(runs)
+    return scan(text)
 
 
 def find_secrets(docs: DataFrame, least_ratio: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, spans), one row per document: all finds as (kind, start, end), in order.
 
-    ``kind`` is a position in ``KINDS``. The texts are read once; models and judgements work
-    on the runs found there.
+    ``kind`` is a position in ``KINDS``.
     """
-    scanned = materialise(docs.select(F.col(id_col).alias("doc_id"), _scan(F.col(text_col)).alias("found"))
-                          .select("doc_id", "found.spans", "found.runs"), "secret-scan")
-    ratios = log_ratios(transition_counts(random_strings(docs.sparkSession)),
-                        transition_counts(scanned.select(F.explode("runs.run").alias("run")).where(~F.col("run").rlike("[0-9]"))))
-    both = F.concat("spans", _random_spans(F.col("runs"), ratios, least_ratio))
-    ordered = F.array_sort(F.transform(both, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))))
-    return scanned.select("doc_id", ordered.alias("spans"))
+    return docs.select(F.col(id_col).alias("doc_id"), _spans(F.col(text_col), log_ratios(), least_ratio).alias("spans"))
 
 
 def span_list(spans: Column) -> Column:

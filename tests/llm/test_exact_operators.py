@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import string
 import zlib
 
 import numpy as np
@@ -119,6 +120,20 @@ def test_secrets_keep_rule_finds_and_add_random_runs(spark):
     assert spans == {1: "assign:2:33,hex:13:33", 2: "access:2:22", 3: "", 4: "assign:0:32", 5: "random:4:28", 6: "", 7: ""}
 
 
+def test_random_keys_and_names_with_digits_are_told_apart_in_tables_of_any_size(spark):
+    """The keys here are made up for the test."""
+    draw = random.Random(8)
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=32)) for _ in range(100)]
+    names = ["customerAddress2Line", "report_2024_final_v2", "backup-20240115-daily", "parseIso8601Timestamp", "thumbnail_1024x768_small",
+             "invoiceNumber000123", "Http2ConnectionPool", "quarter3RevenueSummary", "convertUtf8ToUtf16String", "release-candidate-12"]
+    small = spark.createDataFrame([(0, " ".join(keys)), (1, " ".join(names))], "doc_id long, text string")
+    plain = "internationalOrganisation theCustomerAddressBook someOtherLongerIdentifier "
+    large = small.union(spark.range(2, 102).select("id", F.repeat(F.lit(plain), 2000)))
+    for docs in (small, large):
+        found = {r["doc_id"]: r["n"] for r in secret_scan.find_secrets(docs).where("doc_id < 2").select("doc_id", F.size("spans").alias("n")).collect()}
+        assert found[0] >= 97 and found[1] == 0
+
+
 def test_shards_are_even_and_growth_moves_slots_only_to_the_new_shard(spark, docs, texts, scratch):
     records = sharding.sized_records(docs.where("doc_id != 48"), slots=64)
     first = sharding.balanced_map(sharding.slot_totals(records, 64), 4)
