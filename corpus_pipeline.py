@@ -15,8 +15,13 @@ from placegraph.sources.tables import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; texts that are null or hold no letter go."""
+    """Keep documents whose language can be told; texts that are null or hold no letter go.
+
+    Without any labelled text no language can be learned; then every text with a letter stays.
+    """
     model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return (docs.withColumn("_found", language.language_of(model, F.col("text")))
             .where(F.col("_found.lang") != language.UNDETERMINED).drop("_found"))
 

@@ -12,3 +12,12 @@ def test_one_document_of_each_group_stays(spark):
     kept = corpus_pipeline.one_of_each_group(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted({rows[i] for i in (0, 2, 5, 6, 7)}, key=str)
+
+
+def test_texts_with_letters_stay_with_and_without_language_labels(spark):
+    texts = {1: TEXT, 2: None, 3: "", 4: "12 !! ²³ _", 5: "5 é", 6: "日本語"}
+    for lang in (None, "en"):
+        docs = spark.createDataFrame([(i, t, lang) for i, t in texts.items()], "doc_id long, text string, lang string")
+        kept = corpus_pipeline.known_language(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert sorted(r["doc_id"] for r in kept.collect()) == [1, 5, 6]
