@@ -52,12 +52,20 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or drop documents so that the sources reach their target shares of words."""
-    copies = materialise(mix_documents(spark, docs, tables_dir).groupBy(F.col("doc_id").alias("mixed_id"))
+    """Repeat or drop documents so that the sources reach their target shares of words.
+
+    Rows that share an id, or have none, are told apart by source and text; the stages before
+    leave no two rows that are alike in id and text.
+    """
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    copies = materialise(mix_documents(spark, hashed, tables_dir, keep=("_text_hash",))
+                         .groupBy(F.col("doc_id").alias("mixed_id"), F.col("source").alias("mixed_source"), F.col("_text_hash").alias("mixed_hash"))
                          .agg(F.max("copies").alias("copies")).where("copies > 0"), "mix")
+    same = (hashed["doc_id"].eqNullSafe(copies["mixed_id"]) & hashed["source"].eqNullSafe(copies["mixed_source"])
+            & (hashed["_text_hash"] == copies["mixed_hash"]))
     # a merge join at every size: the table of copies grows with the documents, so it is never broadcast
-    return (docs.join(copies.hint("merge"), docs["doc_id"].eqNullSafe(copies["mixed_id"]))
-            .select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("_copy")).drop("_copy"))
+    return (hashed.join(copies.hint("merge"), same)
+            .select(*[hashed[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("_copy")).drop("_copy"))
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ spread over hundreds of tasks. Draws come from a hash of the id, so reruns agree
 
 Defined cases: a null source is a source of its own and comes last; a null text has no
 words; documents without words are never taken; a null or non-positive quality counts as
-the smallest weight; rows equal in id and size draw the same key and are ordered arbitrarily
-among themselves, which changes no count.
+the smallest weight; rows equal in id and size draw the same key and are ordered by the columns
+in ``keep``, else arbitrarily among themselves, which changes no count.
 """
 
 from __future__ import annotations
@@ -66,16 +66,17 @@ def sampling_key(record_id: Column, quality: Column, seed: int) -> Column:
 
 def mix_to_targets(docs: DataFrame, quality: Column | None = None, weights: tuple[float, ...] = (1, 2, 3),
                    max_passes: int = 3, seed: int = 42, id_col: str = "doc_id", size_col: str = "size",
-                   source_col: str = "source") -> DataFrame:
-    """(doc_id, size, source_size, target, taken, copies, source), one row per document.
+                   source_col: str = "source", keep: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, size, source_size, target, taken, copies, source, *keep), one row per document.
 
     ``copies`` says how often the mix holds the document and ``taken`` how many words that
     makes. ``size_col`` holds the words of each document (see ``word_count``). ``quality`` is a
-    column of ``docs``; without it all documents weigh the same.
+    column of ``docs``; without it all documents weigh the same. ``keep`` names further columns that
+    tell rows with the same id apart; they also order rows that are equal in id and size.
     """
     sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                         F.coalesce(F.col(size_col), F.lit(0)).cast("long").alias("size"),
-                        (F.lit(1.0) if quality is None else quality.cast("double")).alias("quality"))
+                        (F.lit(1.0) if quality is None else quality.cast("double")).alias("quality"), *keep)
     key = sampling_key(F.col("doc_id"), F.col("quality"), seed)
     keyed = materialise(sized.withColumn("key", key)
                         .withColumn("cell", F.floor(F.log("key") * CELLS_PER_E_FOLD)).drop("quality"), "mixing")
@@ -87,10 +88,10 @@ def mix_to_targets(docs: DataFrame, quality: Column | None = None, weights: tupl
     goals = (cells.join(targets, F.col("at_source").eqNullSafe(F.col("source"))).drop("source", "cell_size")
              .withColumn("passes", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
              .withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size")))
-    in_cell = Window.partitionBy("source", "cell").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    in_cell = Window.partitionBy("source", "cell").orderBy("key", "doc_id", "size", *keep).rowsBetween(Window.unboundedPreceding, 0)
     placed = keyed.join(goals, F.col("source").eqNullSafe(F.col("at_source")) & (F.col("cell") == F.col("at_cell")))
     middle = F.col("before") + F.sum("size").over(in_cell) - F.col("size") / 2
     copies = F.when(F.col("size") > 0, F.col("passes") + (middle <= F.col("rest")).cast("long")).otherwise(0)
     return (placed.withColumn("copies", copies)
             .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
-                    F.col("copies").cast("int").alias("copies"), "source"))
+                    F.col("copies").cast("int").alias("copies"), "source", *keep))

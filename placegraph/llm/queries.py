@@ -109,11 +109,14 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_documents(spark, _table(spark, tables_dir, "documents"), tables_dir).drop("copies", "source")
 
 
-def mix_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The mix of ``docs`` with labelled quality as sampling weight: good texts come first."""
+def mix_documents(spark: SparkSession, docs: DataFrame, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The mix of ``docs`` with labelled quality as sampling weight: good texts come first.
+
+    The columns in ``keep`` are carried along.
+    """
     labels = (_table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("label"))
               .withColumnRenamed("doc_id", "labelled_id"))
-    weighed = (docs.select("doc_id", "text", "source").withColumn("size", mixing.word_count(F.col("text"))).drop("text")
+    weighed = (docs.select("doc_id", "text", "source", *keep).withColumn("size", mixing.word_count(F.col("text"))).drop("text")
                .join(labels, F.col("doc_id") == F.col("labelled_id"), "left")
                .withColumn("quality", F.when(F.col("label") == 0, 0.25).when(F.col("label") == 1, 1.0).otherwise(0.75)))
-    return mixing.mix_to_targets(weighed, F.col("quality"))
+    return mixing.mix_to_targets(weighed, F.col("quality"), keep=keep)

@@ -1,5 +1,8 @@
 """Stages of the corpus pipeline on small made-up documents."""
 
+import os
+from collections import Counter
+
 import corpus_pipeline
 
 TEXT = "a river of light runs under seven stone bridges and over the old green house by the paper mill"
@@ -21,3 +24,16 @@ def test_texts_with_letters_stay_with_and_without_language_labels(spark):
         kept = corpus_pipeline.known_language(spark, docs, "")
         assert kept.columns == docs.columns
         assert sorted(r["doc_id"] for r in kept.collect()) == [1, 5, 6]
+
+
+def test_mix_repeats_each_document_by_its_own_count_when_ids_repeat(spark, scratch):
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(os.path.join(scratch, "labels.parquet"))
+    rows = [(None if i % 2 else i // 20, f"{source} text number {i} of ten words in all, made up", source) for source in "abc" for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mixed_sources(spark, docs, scratch)
+    assert mixed.columns == docs.columns
+    words = Counter()
+    for row in mixed.collect():
+        words[row["source"]] += len(row["text"].split())
+    total = sum(len(text.split()) for _, text, _ in rows)
+    assert all(abs(words[source] - total * weight / 6) <= 10 for source, weight in zip("abc", (1, 2, 3)))
