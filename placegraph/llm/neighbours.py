@@ -46,8 +46,12 @@ class PrefixForest:
         weights = 1 << np.arange(self.bits - 1, -1, -1, dtype=np.int64)
         return np.stack([(vectors @ planes > 0) @ weights for planes in self.planes])
 
-    def candidates(self, queries: np.ndarray, enough: int) -> Iterator[np.ndarray]:
-        """Row numbers for each query, from the deepest level at which all trees hold ``enough``."""
+    def candidates(self, queries: np.ndarray, enough: int, least: int) -> Iterator[np.ndarray]:
+        """Row numbers for each query, from the deepest level at which all trees hold ``enough``.
+
+        The trees' ranges overlap, so one of them must also hold ``least`` rows by itself. Where no
+        level does, all rows are candidates.
+        """
         codes = self._codes(queries)
         first, last = np.zeros((2, *codes.shape), dtype=np.int64)
         last[:] = len(self.vectors)
@@ -56,7 +60,8 @@ class PrefixForest:
             rest = (1 << (self.bits - level)) - 1
             low = np.stack([np.searchsorted(s, c & ~rest, "left") for s, c in zip(self.sorted, codes)])
             high = np.stack([np.searchsorted(s, c | rest, "right") for s, c in zip(self.sorted, codes)])
-            done = open_ & ((high - low).sum(axis=0) >= enough)
+            sizes = high - low
+            done = open_ & (sizes.sum(axis=0) >= enough) & (sizes.max(axis=0) >= least)
             first[:, done], last[:, done] = low[:, done], high[:, done]
             open_ &= ~done
             if not open_.any():
@@ -76,8 +81,8 @@ def _best_of_block(k: int, candidates: float):
             lengths, asked_lengths = np.linalg.norm(vectors, axis=1), np.linalg.norm(asked, axis=1)
             ids = index["vec_id"].to_numpy()
             forest = PrefixForest(vectors / lengths[:, None])
-            enough = max(int(candidates * len(ids)), k + 1)
-            for q, near in enumerate(forest.candidates(asked / asked_lengths[:, None], enough)):
+            # one more than k: the query itself may be among them
+            for q, near in enumerate(forest.candidates(asked / asked_lengths[:, None], int(candidates * len(ids)), k + 1)):
                 own = queries["vec_id"].iat[q]
                 near = near[ids[near] != own]
                 score = vectors[near] @ asked[q] / (lengths[near] * asked_lengths[q])

@@ -63,3 +63,13 @@ def test_neighbours_reach_recall_across_blocks_and_skip_unusable_vectors(spark):
         assert [m[0] for m in mine] == [1, 2, 3, 4, 5] and np.allclose([m[2] for m in mine], score[[m[1] for m in mine]])
         hits += len({m[1] for m in mine} & set(np.argsort(-score)[:5].tolist()))
     assert len(found) == 60 and hits >= 54
+
+
+def test_small_tables_give_every_query_as_many_neighbours_as_there_are(spark):
+    for n in (3, 8):
+        rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(n).normal(size=(n, 32)))]
+        found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True)).collect()
+        for q in range(n):
+            mine = [r for r in found if r["query_id"] == q]
+            assert sorted(r["rank"] for r in mine) == list(range(1, min(5, n - 1) + 1))
+            assert q not in {r["vec_id"] for r in mine} and len({r["vec_id"] for r in mine}) == len(mine)
