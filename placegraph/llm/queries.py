@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from placegraph.llm import (decontaminate, language, mixing, neighbours, quality, secret_scan, sharding, simhash,
-                            token_counts, token_files)
+from placegraph.llm import (decontaminate, exact_duplicates, filter_audit, language, mixing, neighbours, quality, secret_scan,
+                            sharding, simhash, token_counts, token_files)
 from placegraph.llm.storage import materialise
 from placegraph.sources.tables import table_path
 from placegraph.session import new_output_dir
@@ -120,3 +120,13 @@ def mix_documents(spark: SparkSession, docs: DataFrame, tables_dir: str, keep: t
                .join(labels, F.col("doc_id") == F.col("labelled_id"), "left")
                .withColumn("quality", F.when(F.col("label") == 0, 0.25).when(F.col("label") == 1, 1.0).otherwise(0.75)))
     return mixing.mix_to_targets(weighed, F.col("quality"), keep=keep)
+
+
+def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents whose text is the same but for white space, and which of them stays."""
+    return exact_duplicates.exact_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def filter_order_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes from each language, in every order of applying them."""
+    return filter_audit.filter_steps(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))

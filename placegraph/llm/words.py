@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
+from typing import AnyStr
 
 
 class WordCache:
@@ -47,3 +49,16 @@ def in_groups(texts: Iterable[str], characters: int = 1 << 21) -> Iterator[list[
             group, size = [], 0
     if group:
         yield group
+
+
+def slices(text: AnyStr, gap: re.Pattern[AnyStr], size: int = 1 << 20) -> Iterator[AnyStr]:
+    """Consecutive pieces of a text, each of at least ``size`` and cut where ``gap`` matches next.
+
+    Where ``gap`` is what separates words, no word is cut, and lists of words stay short.
+    """
+    start = 0
+    while start < len(text):
+        found = gap.search(text, start + size)
+        end = found.start() if found else len(text)
+        yield text[start:end]
+        start = end
