@@ -3,8 +3,8 @@
 Letters fall into a few groups, and a word's frequency vector says how many of its letters are
 in each. One inserted, deleted or replaced character changes at most one count by +1 and one by
 -1. So the words are kept in a trie over their successive counts, and a search goes down it depth
-first with a budget of one surplus and one deficit. The words at the leaves that it reaches share
-half of their letters with the searched one or are dropped, and the rest is compared exactly.
+first with a budget of one surplus and one deficit. The surplus is spent first: of two near words,
+only one finds the other. Words at the leaves that it reaches are compared exactly.
 
 The trie is dealt out by its upper levels: each combination of the first counts is a subtrie of
 its own, large ones in several blocks of words, and every word is sent to the few subtries that
@@ -34,7 +34,7 @@ from placegraph.llm.storage import materialise
 from placegraph.llm.words import in_groups, slices
 
 WORD, GAP = re.compile("[A-Za-zÀ-ÿ]+"), re.compile("[^A-Za-zÀ-ÿ]")
-#: Letter groups of about the same frequency in European languages; other characters go by code point.
+#: Letter groups of about the same frequency in European languages. Other characters go to those below the upper levels.
 GROUPS = ("e", "a", "t", "i", "n", "o", "r", "s", "lhk", "dcw", "umv", "pgbfyqxjz")
 UPPER_LEVELS = 3
 MOST = 31  # higher counts are taken for this one, which never takes near words apart
@@ -55,14 +55,6 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def differs_by_one(a: str, b: str) -> bool:
-    """Whether exactly one inserted, deleted or replaced character turns ``a`` into ``b``."""
-    if len(a) < len(b):
-        a, b = b, a
-    at = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(b))
-    return at < len(a) and a[at + 1:] == b[at + (len(a) == len(b)):]
-
-
 def _hashes(codes: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
     """A 64-bit hash of the ``n`` characters from each start."""
     value = np.zeros(len(starts), np.int64)
@@ -76,20 +68,33 @@ class WordTable:
 
     def __init__(self, words: pd.Series, counts: pd.Series, least_length: int):
         self.words, self.n = words.to_numpy(object), counts.to_numpy()
-        lengths = np.fromiter(map(len, self.words), np.int64, len(self.words))
-        codes = np.frombuffer("".join(self.words).encode("utf-32-le"), "<u4").astype(np.int64)
-        known = np.arange(128) % len(GROUPS)
+        self.lengths = lengths = np.fromiter(map(len, self.words), np.int64, len(self.words))
+        self.codes = codes = np.frombuffer("".join(self.words).encode("utf-32-le"), "<u4").astype(np.int64)
+        groups = UPPER_LEVELS + codes % (len(GROUPS) - UPPER_LEVELS)
         for number, letters in enumerate(GROUPS):
-            known[[ord(c) for c in letters]] = number
-        groups = np.where(codes < 128, known[codes & 127], codes % len(GROUPS))
+            groups[np.isin(codes, [ord(c) for c in letters])] = number
         owners = np.repeat(np.arange(len(lengths)), lengths)
         vectors = np.bincount(owners * len(GROUPS) + groups, minlength=len(lengths) * len(GROUPS))
         self.vectors = np.minimum(vectors, MOST).reshape(-1, len(GROUPS))
-        ends = np.cumsum(lengths)
+        self.ends = ends = np.cumsum(lengths)
         half, rest = least_length // 2, least_length - least_length // 2
         self.head, self.tail = _hashes(codes, ends - lengths, half), _hashes(codes, ends - rest, rest)
 
 
+def common_characters(a: WordTable, b: WordTable, rows_a: np.ndarray, rows_b: np.ndarray, from_end: bool) -> np.ndarray:
+    """How many characters each pair of words has in common at the start, or at the end."""
+    common, going = np.zeros(len(rows_a), np.int64), np.arange(len(rows_a))
+    shorter = np.minimum(a.lengths[rows_a], b.lengths[rows_b])
+    at_a, at_b = ((t.ends[rows] - 1 if from_end else t.ends[rows] - t.lengths[rows]) for t, rows in ((a, rows_a), (b, rows_b)))
+    step = -1 if from_end else 1
+    while len(going):
+        going = going[common[going] < shorter[going]]
+        done = common[going] * step
+        going = going[a.codes[at_a[going] + done] == b.codes[at_b[going] + done]]
+        common[going] += 1
+    return common
+
+
 class CountTrie:
     """A trie over the frequency vectors of a block of words, one array of children per level."""
 
@@ -109,48 +114,56 @@ class CountTrie:
             nodes = below
         self.first = np.searchsorted(nodes, np.arange(nodes[-1] + 2))  # words of a leaf in the order of vectors
 
-    def leaves(self, vectors: np.ndarray, rows: np.ndarray, nodes: np.ndarray, surplus: int = 1, deficit: int = 1,
-               level: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(rows, leaves) pairs that the budgets reach from the given nodes."""
+    def leaves(self, vectors: np.ndarray, rows: np.ndarray, nodes: np.ndarray, budget: tuple[int, ...] = (1, -1),
+               level: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+        """(rows, leaves, whether the counts differ): what can be reached by the changes in ``budget``, made in order."""
         if level == len(self.children):
-            yield rows, nodes
+            yield rows, nodes, len(budget) < 2
             return
-        for change in range(-deficit, surplus + 1):
+        for change in (0, *budget[:1]):
             wanted = np.minimum(vectors[rows, level] + change, self.none)  # -1 is the last column, which is empty, too
             found = self.children[level][nodes, wanted]
             there = found >= 0
             if there.any():
-                yield from self.leaves(vectors, rows[there], found[there], surplus - (change > 0), deficit - (change < 0), level + 1)
+                yield from self.leaves(vectors, rows[there], found[there], budget[1:] if change else budget, level + 1)
 
     def near(self, asked: WordTable) -> Iterator[tuple[int, int]]:
-        """(row of the asked word, row of a word next to it)."""
-        every = np.arange(len(asked.words))
-        for rows, leaves in self.leaves(asked.vectors, every, np.zeros_like(every)):
+        """(row of the asked word, row of a word next to it): each pair of words from one side only."""
+        table, every = self.table, np.arange(len(asked.words))
+        for rows, leaves, differ in self.leaves(asked.vectors, every, np.zeros_like(every)):
             sizes = self.first[leaves + 1] - self.first[leaves]
             ask = np.repeat(rows, sizes)
             held = self.order[np.arange(len(ask)) + np.repeat(self.first[leaves] - np.cumsum(sizes) + sizes, sizes)]
-            half = (asked.head[ask] == self.table.head[held]) | (asked.tail[ask] == self.table.tail[held])
-            for a, h in zip(ask[half].tolist(), held[half].tolist()):
-                if differs_by_one(asked.words[a], self.table.words[h]):
+            half = (asked.head[ask] == table.head[held]) | (asked.tail[ask] == table.tail[held])
+            ask, held = ask[half], held[half]
+            # start and end together make up all of the longer word but one character
+            common = common_characters(asked, table, ask, held, False) + common_characters(asked, table, ask, held, True)
+            close = common >= np.maximum(asked.lengths[ask], table.lengths[held]) - 1
+            for a, h in zip(ask[close].tolist(), held[close].tolist()):
+                if asked.words[a] < table.words[h] or differ:
                     yield a, h
 
 
 def _near_in_block(trie: CountTrie, asked: WordTable) -> pd.DataFrame:
-    """For each asked word with near words in a block: how many, and the most frequent one."""
+    """For the words of each pair found in a block: how many near ones they have there, and the most frequent."""
     number, best = Counter(), {}
     for a, h in trie.near(asked):
-        number[a] += 1
-        best[a] = min(best.get(a, (1, "")), (-int(trie.table.n[h]), trie.table.words[h]))
-    return pd.DataFrame([(asked.words[a], number[a], word, -n) for a, (n, word) in best.items()], columns=["word", "n_near", "near_word", "near_n"])
+        pair = (asked.words[a], -int(asked.n[a])), (trie.table.words[h], -int(trie.table.n[h]))
+        for (word, _), (other, less) in (pair, pair[::-1]):
+            number[word] += 1
+            best[word] = min(best.get(word, (1, "")), (less, other))
+    return pd.DataFrame([(word, number[word], other, -less) for word, (less, other) in best.items()], columns=["word", "n_near", "near_word", "near_n"])
+
+
+def _subtrie(counts: list[Column]) -> Column:
+    """The number of a subtrie, from the counts of the upper levels."""
+    return sum(F.greatest(F.least(count, F.lit(MOST)), F.lit(0)) * (MOST + 1) ** i for i, count in enumerate(counts))
 
 
-def _subtries(word: Column) -> Column:
-    """Numbers of the subtries that a word's budget reaches, its own one first."""
-    counts = [F.length(word) - F.length(F.translate(word, letters, "")) for letters in GROUPS[:UPPER_LEVELS]]
-    changes = [c for c in product((0, 1, -1), repeat=UPPER_LEVELS) if c.count(1) <= 1 and c.count(-1) <= 1]
-    return F.array_distinct(F.array(*[
-        sum((F.greatest(F.least(count + change, F.lit(MOST)), F.lit(0)) * (MOST + 1) ** i for i, (count, change) in enumerate(zip(counts, changed))), F.lit(0))
-        for changed in changes]))
+def _reached(counts: Column) -> Column:
+    """The subtries that a word's budget reaches: no change, a surplus, or a surplus and a later deficit."""
+    changes = [c for c in product((0, 1, -1), repeat=UPPER_LEVELS) if [x for x in c if x] in ([], [1], [1, -1])]
+    return F.array_distinct(F.array(*[_subtrie([F.get(counts, F.lit(i)) + change for i, change in enumerate(changed)]) for changed in changes]))
 
 
 def near_words(words: DataFrame, least_length: int, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -174,12 +187,13 @@ def near_words(words: DataFrame, least_length: int, block_words: int = BLOCK_WOR
                     found = _near_in_block(trie, WordTable(rows["word"][asking], rows["n"][asking], least_length))
                     yield pa.RecordBatch.from_pandas(found, pa.schema([("word", pa.string()), ("n_near", pa.int64()), ("near_word", pa.string()), ("near_n", pa.int64())]), preserve_index=False)
 
-    placed = words.select("word", "n", _subtries(F.col("word")).alias("reached"))
-    own = placed.select("word", "n", F.get("reached", F.lit(0)).alias("subtrie"))
+    counts = [F.length("word") - F.length(F.translate("word", letters, "")) for letters in GROUPS[:UPPER_LEVELS]]
+    own = words.select("word", "n", _subtrie(counts).alias("subtrie"))
+    reached = F.get(F.transform(F.array(F.array(*counts)), _reached), F.lit(0))  # the inner function sees the counts as values
     sizes = own.groupBy("subtrie").agg(F.ceil(F.count(F.lit(1)) / block_words).cast("int").alias("blocks"))
     sizes = F.broadcast(sizes)  # at most (MOST + 1) ** UPPER_LEVELS rows
     dealt = own.join(sizes, "subtrie").select("subtrie", F.pmod(F.xxhash64("word"), "blocks").cast("int").alias("block"), F.lit(False).alias("asks"), "word", "n")
-    asked = (placed.select("word", "n", F.explode("reached").alias("subtrie")).join(sizes, "subtrie")
+    asked = (words.select("word", "n", F.explode(reached).alias("subtrie")).join(sizes, "subtrie")
              .select("subtrie", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("asks"), "word", "n"))
     found = (dealt.unionByName(asked).repartition("subtrie", "block").sortWithinPartitions("subtrie", "block", "asks").mapInArrow(search, NEAR))
     return (found.groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near_word")).alias("best"))
