@@ -7,8 +7,9 @@ first with a budget of one surplus and one deficit. The surplus is spent first:
 only one finds the other. Words at the leaves that it reaches are compared exactly.
 
 The trie is dealt out by its upper levels: each combination of the first counts is a subtrie of
-its own, large ones in several blocks of words, and every word is sent to the few subtries that
-its budget reaches. No task holds more than a block of words, and searching words stream past it.
+its own, and every word is sent to the few subtries that its budget reaches. Large subtries are cut
+into blocks of words, and the words that search them into as many sides; each block meets each side
+in a task of its own. So no task holds more than a block of words, nor grows with the table.
 
 A word's form is the most frequent word next to it, if that is many times as frequent. Forms may
 have forms themselves; the last one is the word's root.
@@ -33,7 +34,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from placegraph.llm.storage import materialise
 from placegraph.llm.words import in_groups, slices
 
-WORD, GAP = re.compile("[A-Za-zÀ-ÿ]+"), re.compile("[^A-Za-zÀ-ÿ]")
+LETTER, GAP = "[A-Za-zÀ-ÿ]", re.compile("[^A-Za-zÀ-ÿ]")
 #: Letter groups of about the same frequency in European languages. Other characters go to those below the upper levels.
 GROUPS = ("e", "a", "t", "i", "n", "o", "r", "s", "lhk", "dcw", "umv", "pgbfyqxjz")
 UPPER_LEVELS = 3
@@ -42,14 +43,16 @@ BLOCK_WORDS = 1 << 16
 NEAR = "word string, n_near long, near_word string, near_n long"
 
 
-def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """(word, n): runs of Latin letters with A to Z in lower case, and how often they occur."""
+def word_counts(docs: DataFrame, least_length: int = 1, text_col: str = "text") -> DataFrame:
+    """(word, n): runs of at least so many Latin letters with A to Z in lower case, and how often they occur."""
+    word = re.compile(f"{LETTER}{{{least_length},}}")
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (t.as_py() or "" for batch in batches for t in batch[0])
         for group in in_groups((piece for text in texts for piece in slices(text, GAP)), 1 << 24):
             counts = Counter()
             for piece in group:
-                counts.update(WORD.findall(piece.encode().lower().decode()))  # bytes fold A to Z only
+                counts.update(word.findall(piece.encode().lower().decode()))  # bytes fold A to Z only
             yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
     return docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -138,7 +141,8 @@ class CountTrie:
             ask, held = ask[half], held[half]
             # start and end together make up all of the longer word but one character
             common = common_characters(asked, table, ask, held, False) + common_characters(asked, table, ask, held, True)
-            close = common >= np.maximum(asked.lengths[ask], table.lengths[held]) - 1
+            longer = np.maximum(asked.lengths[ask], table.lengths[held])
+            close = (common >= longer - 1) & (np.minimum(asked.lengths[ask], table.lengths[held]) >= longer - 1)
             for a, h in zip(ask[close].tolist(), held[close].tolist()):
                 if asked.words[a] < table.words[h] or differ:
                     yield a, h
@@ -174,7 +178,7 @@ def near_words(words: DataFrame, least_length: int, block_words: int = BLOCK_WOR
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held, trie = None, [], None
         for batch in batches:
-            for key, rows in batch.to_pandas().groupby(["subtrie", "block"], sort=False):
+            for key, rows in batch.to_pandas().groupby(["subtrie", "block", "side"], sort=False):
                 if key != current:
                     current, held, trie = key, [], None
                 asking = rows["asks"].to_numpy(bool)
@@ -192,10 +196,12 @@ def near_words(words: DataFrame, least_length: int, block_words: int = BLOCK_WOR
     reached = F.get(F.transform(F.array(F.array(*counts)), _reached), F.lit(0))  # the inner function sees the counts as values
     sizes = own.groupBy("subtrie").agg(F.ceil(F.count(F.lit(1)) / block_words).cast("int").alias("blocks"))
     sizes = F.broadcast(sizes)  # at most (MOST + 1) ** UPPER_LEVELS rows
-    dealt = own.join(sizes, "subtrie").select("subtrie", F.pmod(F.xxhash64("word"), "blocks").cast("int").alias("block"), F.lit(False).alias("asks"), "word", "n")
+    drawn, every = F.pmod(F.xxhash64("word"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    held = own.join(sizes, "subtrie").select("subtrie", drawn.alias("block"), every.alias("side"), F.lit(False).alias("asks"), "word", "n")
     asked = (words.select("word", "n", F.explode(reached).alias("subtrie")).join(sizes, "subtrie")
-             .select("subtrie", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("asks"), "word", "n"))
-    found = (dealt.unionByName(asked).repartition("subtrie", "block").sortWithinPartitions("subtrie", "block", "asks").mapInArrow(search, NEAR))
+             .select("subtrie", every.alias("block"), drawn.alias("side"), F.lit(True).alias("asks"), "word", "n"))
+    tile = ["subtrie", "block", "side"]
+    found = held.unionByName(asked).repartition(*tile).sortWithinPartitions(*tile, "asks").mapInArrow(search, NEAR)
     return (found.groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near_word")).alias("best"))
             .select("word", "n_near", "best.near_word", (-F.col("best.less")).alias("near_n")))
 
