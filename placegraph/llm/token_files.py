@@ -9,13 +9,15 @@ A record is framed so that a reader can check it and jump from one to the next:
     4 bytes  masked checksum of the payload
     1 byte   line feed
 
-Records lie in ascending order of document id: part files hold consecutive ranges of ids.
+Records lie in ascending order of document id: part files hold consecutive ranges of ids, and
+as many as the texts need at about ``PART_BYTES`` each, since a file is read back as a whole.
 Spark's own file committer writes them, so a lost executor leaves no partial file and any
 file system that Spark reaches will do. The index has one row per record (part, offset,
 length) for reads in shuffled order.
 
 Defined cases: a null text is encoded as an empty one; documents without id come first; rows
-that repeat an id get a record each; an empty table gives no records.
+that repeat an id get a record each, in the order of a checksum of their texts, and may spread
+over files; an empty table gives no records.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ from placegraph.llm.words import WordCache
 from placegraph.session import new_output_dir
 
 DEFAULT_FILE = "word_bpe_49k.json"
+PART_BYTES = 32 << 20
 HEAD = struct.Struct("<QI")
 DOCUMENT = struct.Struct("<?qB")
 CHECKSUM = struct.Struct("<I")
@@ -136,16 +139,21 @@ def picked_ids(content: bytes, places: list[dict]) -> list[tuple[int | None, np.
     return [(doc_id, ids.astype(np.int64)) for doc_id, ids in map(record_ids, records)]
 
 
-def write_sequences(docs: DataFrame, folder: str, end_id: int = 1, path: str | None = None,
+def write_sequences(docs: DataFrame, folder: str, end_id: int = 1, path: str | None = None, part_bytes: int = PART_BYTES,
                     id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Encode every text, append ``end_id`` and write the records to a new folder."""
+    """Encode every text, append ``end_id`` and write the records to a new folder.
+
+    Each part file takes about ``part_bytes`` of text, or a single longer one.
+    """
     @F.arrow_udf("binary")
     def record(ids: pa.Array, texts: pa.Array) -> pa.Array:
         file = tokenizer_path(DEFAULT_FILE, path)
         return pa.array([document_record(i.as_py(), t.as_py(), end_id, file) for i, t in zip(ids, texts)], pa.binary())
 
+    order = ["doc_id", F.crc32(F.encode("text", "UTF-8"))]
+    total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.crc32(F.encode("text", "UTF-8")))
+     .repartitionByRange(total // part_bytes + 1, *order).sortWithinPartitions(*order)
      .select(record("doc_id", "text").cast("string").alias("value"))  # the bytes stay as they are
      .write.option("lineSep", "\n").text(folder))
 
@@ -184,14 +192,15 @@ def read_sequences(spark: SparkSession, folder: str, index: DataFrame) -> DataFr
     return files.join(places, "part").select("content", "places").mapInArrow(pick, "doc_id long, ids array<long>")
 
 
-def token_files(docs: DataFrame, folder: str | None = None, end_id: int = 1, path: str | None = None) -> DataFrame:
+def token_files(docs: DataFrame, folder: str | None = None, end_id: int = 1, path: str | None = None,
+                part_bytes: int = PART_BYTES) -> DataFrame:
     """Write the documents' records, store their index, and return it with global positions.
 
     Columns: those of the index, and ``start``, the token ids of all documents before.
     """
     spark = docs.sparkSession
     folder = folder or new_output_dir(spark, "token-files")
-    write_sequences(docs, folder, end_id, path)
+    write_sequences(docs, folder, end_id, path, part_bytes)
     index = materialise(read_index(spark, folder), "token-index")
     earlier = Window.partitionBy(F.lit(1)).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (index.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))

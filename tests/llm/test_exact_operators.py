@@ -97,6 +97,19 @@ def test_token_files_read_back_in_order(spark, docs, texts, scratch):
     assert {r["doc_id"]: r["ids"] for r in picked} == {i: want[i] for i in (48, 3, 40)}
 
 
+def test_part_files_stay_small_also_without_ids(spark, scratch):
+    """Four shuffle partitions are set here; the files' number follows the texts instead."""
+    docs = spark.range(3000).select(F.when(F.col("id") % 3 == 0, F.col("id")).alias("doc_id"), F.concat(F.lit("text "), F.repeat(F.col("id").cast("string"), 20)).alias("text"))
+    folder = os.path.join(scratch, "records")
+    index = token_files.token_files(docs, folder, part_bytes=20_000).cache()
+    sizes = [os.path.getsize(os.path.join(folder, name)) for name in os.listdir(folder) if name.startswith("part-")]
+    assert len(sizes) > 8 and max(sizes) < 3 * sum(sizes) / len(sizes)
+    assert index.where("doc_id is null").select("part").distinct().count() > 4
+    assert index.count() == 3000 and index.where("doc_id is not null").select("doc_id").distinct().count() == 1000
+    rows = index.orderBy("part", "offset").collect()
+    assert [r["start"] for r in rows] == [sum(r["n_tokens"] for r in rows[:i]) for i in range(len(rows))]
+
+
 def test_damaged_records_are_told():
     data = token_files.frame(b"payload") + b"\n"
     assert [p for _, p in token_files.unframe(data * 2)] == [b"payload"] * 2
