@@ -2,7 +2,8 @@
 
 The samples depend on nothing but this file, so a model learned from them judges a string the
 same way in every table. Ordinary identifiers are put together from common words in the usual
-spellings, with the numbers that names carry: versions, dates, counters, sizes.
+spellings, with the numbers that names carry: versions, dates, counters, sizes. Placeholders and
+other runs that follow a plain pattern are ordinary, too.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from base64 import b32encode, b64encode
 from collections.abc import Iterator
 from hashlib import sha256
 from random import Random
+from string import ascii_letters, ascii_lowercase, digits
 
 WORDS = """
 a about access account action active add address after agent all and any api app application area array as asset async at auth available
@@ -96,6 +98,19 @@ def _name(draw: Random) -> str:
     return "".join(draw.choices("bcdfghjklmnpqrstvwxyz")[0] + draw.choices("aeiou")[0] for _ in range(2 + int(draw.random() * 3)))
 
 
+def _pattern(draw: Random) -> str:
+    """One character repeated, keys in the order of a keyboard or an alphabet, or the letters of a gene."""
+    length, kind = 16 + int(draw.random() * 40), draw.random()
+    if kind < 0.4:
+        return draw.choices(ascii_letters + digits)[0] * length
+    if kind < 0.7:
+        row = draw.choices(["qwertyuiopasdfghjklzxcvbnm", "qwertzuiopasdfghjklyxcvbnm", ascii_lowercase, "1234567890", "0123456789"])[0]
+        row = row.upper() if draw.random() < 0.5 else row
+        start = int(draw.random() * len(row))
+        return (row * 5)[start:start + length]
+    return "".join(draw.choices("ACGT" if kind < 0.85 else "acgt", k=length))
+
+
 def ordinary_identifiers(n: int = 40_000) -> Iterator[str]:
     """Two to six words in one of the usual spellings, about half with numbers; some are ruled lines."""
     draw = Random(1)
@@ -117,3 +132,5 @@ def ordinary_identifiers(n: int = 40_000) -> Iterator[str]:
             yield "_".join(parts).upper()
         else:
             yield draw.choices("__--/=+", k=1)[0].join(p.capitalize() if style > 0.95 else p for p in parts)
+    for _ in range(n // 10):
+        yield _pattern(draw)

@@ -17,6 +17,7 @@ there is (null if it has none); an empty table gives no rows.
 
 from __future__ import annotations
 
+import re
 from itertools import combinations
 
 import numpy as np
@@ -25,22 +26,33 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from placegraph.llm.storage import materialise
+from placegraph.llm.words import slices
 from placegraph.operators.graph import connected_components
 
 HASH_SEED = 42
 SEGMENT_BITS = 32
+WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
 def text_fingerprint(text: str | None, shingle: int = 3) -> int:
     """The unsigned fingerprint of one text: ASCII letters folded, words split at ASCII white space."""
-    words = (text or "").encode().lower().split()
-    if not words:
-        return 0
-    hashes = [xxhash.xxh64_intdigest(b" ".join(words[i:i + shingle]), HASH_SEED)
-              for i in range(max(len(words) - shingle, 0) + 1)]
-    bits = np.unpackbits(np.array(hashes, dtype="<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    majority = bits.sum(axis=0, dtype=np.int64) * 2 > len(hashes)
-    return int(np.packbits(majority, bitorder="little").view("<u8")[0])
+    ones, total, words = np.zeros(64, np.int64), 0, []
+
+    def count(shingles: list[bytes]) -> None:
+        nonlocal ones, total
+        hashes = np.array([xxhash.xxh64_intdigest(s, HASH_SEED) for s in shingles], dtype="<u8")
+        ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+        total += len(hashes)
+
+    for piece in slices((text or "").encode().lower(), WHITE_SPACE):
+        words += piece.split()
+        whole = max(len(words) - shingle + 1, 0)
+        if whole:
+            count([b" ".join(words[i:i + shingle]) for i in range(whole)])
+        words = words[whole:]  # the next piece begins with these
+    if words and not total:
+        count([b" ".join(words)])
+    return int(np.packbits(ones * 2 > total, bitorder="little").view("<u8")[0])
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

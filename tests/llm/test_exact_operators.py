@@ -147,6 +147,22 @@ def test_random_keys_and_names_with_digits_are_told_apart_in_tables_of_any_size(
         assert found[0] >= 97 and found[1] == 0
 
 
+def test_placeholders_and_patterns_are_no_secrets():
+    """Made-up fillers of the kinds found in examples and data files."""
+    ratios, draw = secret_scan.log_ratios(), random.Random(2)
+    fillers = ["X" * 24, "x" * 20, "0" * 16, "QWERTYUIOPASDFGHJKL", "qwertyuiopasdfgh", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz0123456789",
+               *("".join(draw.choices("ACGT", k=60)) for _ in range(20))]
+    assert [f for f in fillers if secret_scan.looks_random(f, ratios, 0.5)] == []
+
+
+def test_fingerprints_of_long_texts_are_summed_over_pieces():
+    draw = random.Random(6)
+    words = [str(draw.randrange(10 ** 6)) for _ in range(400_000)]
+    hashes = np.array([xxhash.xxh64_intdigest(" ".join(words[i:i + 3]), 42) for i in range(len(words) - 2)], np.uint64)
+    want = sum(1 << b for b in range(64) if int((hashes >> np.uint64(b) & np.uint64(1)).sum()) * 2 > len(hashes))
+    assert simhash.text_fingerprint("\n".join(words)) == want
+
+
 def test_shards_are_even_and_growth_moves_slots_only_to_the_new_shard(spark, docs, texts, scratch):
     records = sharding.sized_records(docs.where("doc_id != 48"), slots=64)
     first = sharding.balanced_map(sharding.slot_totals(records, 64), 4)

@@ -3,6 +3,8 @@
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 TEXT = "a river of light runs under seven stone bridges and over the old green house by the paper mill"
@@ -37,3 +39,22 @@ def test_mix_repeats_each_document_by_its_own_count_when_ids_repeat(spark, scrat
         words[row["source"]] += len(row["text"].split())
     total = sum(len(text.split()) for _, text, _ in rows)
     assert all(abs(words[source] - total * weight / 6) <= 10 for source, weight in zip("abc", (1, 2, 3)))
+
+
+def test_benchmark_passages_go_and_other_columns_pass_unchanged(spark, scratch):
+    """Every stage meets columns named like those that the stages add themselves."""
+    passage = " ".join(f"question{i} asks" for i in range(12))
+    spark.createDataFrame([("b1", passage), ("b2", None)], "item_id string, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(os.path.join(scratch, "labels.parquet"))
+    texts = {1: TEXT, 2: f"before {passage} after", 3: " ".join(f"word{i}" for i in range(900)) + " " + passage, 4: None, 5: "", 6: "short"}
+    names = ["doc", "id", "text_hash", "found", "rows", "copies", "col", "_found", "_text_hash", "_copy", "bad_id", "size", "key"]
+    docs = (spark.createDataFrame([(i, t, "en", "a") for i, t in texts.items()], "doc_id long, text string, lang string, source string")
+            .select("*", *[F.concat(F.lit(n), F.col("doc_id").cast("string")).alias(n) for n in names]))
+    assert sorted(r["doc_id"] for r in corpus_pipeline.without_benchmarks(spark, docs, scratch).collect()) == [1, 3, 4, 5, 6]
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, scratch)
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert rows and all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names)
+    placed = corpus_pipeline.sharded(spark, docs.union(docs), scratch).collect()
+    assert sorted(r["doc_id"] for r in placed) == sorted([*texts] * 2)
