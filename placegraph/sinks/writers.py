@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from placegraph.session import run_stamp
+from placegraph.session import new_output_dir, run_stamp
 from placegraph.sources.ntriples import to_ntriples_line
 
 
@@ -72,3 +72,16 @@ def read_latest(spark: SparkSession, table_root: str, fmt: str = "parquet") -> D
     if path is None:
         raise FileNotFoundError(f"no complete version under {table_root}")
     return spark.read.format(fmt).load(path)
+
+
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new Parquet folder below the shared output root and read it back.
+
+    Used where several steps read one derived table: it is computed once, survives the
+    loss of executors, and its size is known to the planner of later joins. Unlike a checkpoint
+    it also leaves behind what the optimizer has inferred about the columns, which piles up in loops.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

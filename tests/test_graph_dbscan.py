@@ -4,10 +4,12 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from placegraph.operators.dbscan import dbscan
 from placegraph.operators.graph import connected_components
 from placegraph.operators.spatial import neighbour_pairs
+from placegraph.operators.spread import hot_keys, spread_join
 
 
 def union_find_components(edges):
@@ -90,3 +92,34 @@ def test_dbscan_matches_definition(spark, metric, min_pts):
     df = spark.createDataFrame(pts, "poi_id bigint, lon double, lat double")
     got = {r.poi_id: (r.cluster_id, r.role) for r in dbscan(df, 0.01, min_pts, metric).collect()}
     assert got == brute_dbscan(pts, 0.01, min_pts, metric)
+
+
+def test_spread_join_deals_a_hot_key_to_many_tasks(spark):
+    rows = spark.range(40_000).select(F.when(F.col("id") % 10 < 9, 7).otherwise(F.col("id")).alias("key"), F.col("id").alias("n"))
+    values = spark.range(40_000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value")).where("key != 20")
+    before = {c: spark.conf.get(c) for c in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    for setting, value in zip(before, ("16", "false", "-1")):
+        spark.conf.set(setting, value)
+    try:
+        hot = hot_keys(rows, "key", 40_000)
+        assert [r["key"] for r in hot.collect()] == [7]
+        found = spread_join(rows, values, "key", hot)
+        tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(tasks) == 16 and max(tasks) < 3 * 40_000 / 16
+        assert found.where("value = key * 2").count() == 40_000 - rows.where("key = 20").count()
+        assert spread_join(rows, values, "key", hot, "left").count() == 40_000
+    finally:
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
+
+
+def test_components_of_a_large_star_with_a_tail(spark):
+    star = spark.range(1, 200_000).select(F.lit(1_000_000).alias("src"), F.col("id").alias("dst"))
+    tail = spark.range(1_000_000, 1_000_050).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    found = connected_components(star.union(tail).union(spark.createDataFrame([(-5, -9)], "src long, dst long")))
+    assert found.count() == found.select("node").distinct().count() == 199_999 + 51 + 2
+    assert {(r["component_id"], r["count"]) for r in found.groupBy("component_id").count().collect()} == {(1, 200_050), (-9, 2)}
+
+
+def test_components_without_edges(spark):
+    assert connected_components(spark.createDataFrame([(3, 3), (None, 4)], "src long, dst long")).count() == 0
