@@ -22,15 +22,19 @@ def subject_offset(subject: Column, modulus: int, seed: int) -> Column:
 
 
 def shift_text(text: Column, shift: int = 3) -> Column:
-    """Each character's code plus ``shift``; codes above 127 written 'u' + upper hex (4+ digits),
-    then the characters of :data:`MASK_DELETE` removed."""
+    """Each UTF-16 unit's code plus ``shift``; codes above 127 written 'u' + upper hex (four digits),
+    then the characters of :data:`MASK_DELETE` removed. Characters above U+FFFF have two units."""
     chars = F.regexp_extract_all(text, F.lit("(?s)."), 0)
 
+    def unit(code: Column) -> Column:
+        shifted = code + F.lit(shift)
+        return F.when(shifted <= 127, F.chr(shifted)).otherwise(F.concat(F.lit("u"), F.right(F.concat(F.lit("000"), F.hex(shifted)), F.lit(4))))
+
     def one(c: Column) -> Column:
-        code = F.ascii(c) + F.lit(shift)
-        h = F.hex(code)
-        return F.when(code <= 127, F.chr(code)).otherwise(
-            F.concat(F.lit("u"), F.when(F.length(h) < 4, F.lpad(h, 4, "0")).otherwise(h)))
+        code = F.ascii(c)
+        above = code - 0x10000
+        pair = F.concat(unit(F.shiftright(above, 10) + 0xD800), unit(above.bitwiseAND(0x3FF) + 0xDC00))
+        return F.when(above < 0, unit(code)).otherwise(pair)
 
     shifted = F.array_join(F.transform(chars, one), "")
     return F.translate(shifted, MASK_DELETE, "")

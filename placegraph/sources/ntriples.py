@@ -150,13 +150,13 @@ def load_ntriples_folder(spark: SparkSession, path: str) -> DataFrame:
     """Triples of all N-Triples files below a folder, with the source file each came from.
 
     Files lie in subfolders ``source_file=<name>``, the layout that a writer partitioned by
-    ``source_file`` makes; names are read as text. Marker and checksum files are skipped. Lines
-    end at LF, CR or CRLF. Lines that hold no valid triple are left out
+    ``source_file`` makes; names are read as text, and the folder of the default partition, which
+    stands for a file without name, as an empty one. Marker and checksum files are skipped. Lines end at LF, CR or CRLF. Lines that hold no valid triple are left out
     (:func:`ntriples_rejects` lists them).
     """
     files = spark.read.schema("line string, source_file string").text(path)
     data = files.where(~F.col("_metadata.file_name").rlike(r"SUCCESS|\.crc$"))
-    lines = data.select(F.lit(None).cast("bigint").alias("line_id"), "line", "source_file")
+    lines = data.select(F.lit(None).cast("bigint").alias("line_id"), "line", F.coalesce("source_file", F.lit("")).alias("source_file"))
     return read_ntriples(lines, keep=["source_file"]).select("source_file", *TRIPLE_COLUMNS[1:])
 
 

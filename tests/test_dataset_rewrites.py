@@ -1,7 +1,9 @@
 """Anonymised, merged and extracted triples of a few hand-made lines (names and phones are made up for the test)."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from placegraph.functions.masking import MASK_DELETE, shift_text
 from placegraph.operators.anonymise import anonymise_dataset, anonymise_keywords, merge_sources
 from placegraph.operators.subgraph import cluster_subgraph
 from placegraph.sources.ntriples import load_ntriples_folder, read_ntriples
@@ -62,3 +64,21 @@ def test_folder_names_each_source_and_skips_markers(spark, scratch):
     found = load_ntriples_folder(spark, f"{scratch}/nt").collect()
     assert sorted(r.source_file for r in found) == ["007"] * 5 + ["pois/a b=%.nt"] * 3
     assert sum(r.object == "x y" for r in found) == 2
+
+
+def test_shifted_text_has_four_hex_digits_for_each_utf16_unit(spark):
+    texts = ["abc 12", "é日", "a😀b", "x/y.z", "\n", ""]
+
+    def shifted(text):
+        raw = text.encode("utf-16-be")
+        codes = [int.from_bytes(raw[i:i + 2]) + 3 for i in range(0, len(raw), 2)]
+        return "".join(c for c in "".join(chr(c) if c <= 127 else f"u{c:04X}" for c in codes) if c not in MASK_DELETE)
+
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", shift_text(F.col("text")).alias("masked")).collect()
+    assert {r["text"]: r["masked"] for r in rows} == {t: shifted(t) for t in texts}
+
+
+def test_files_without_name_keep_an_empty_one(spark, scratch):
+    line = "<http://a.example/s> <http://a.example/p> <http://a.example/o> ."
+    spark.createDataFrame([("", line), ("x/y.nt", line)], "source_file string, line string").write.partitionBy("source_file").text(f"{scratch}/unnamed")
+    assert sorted(r["source_file"] for r in load_ntriples_folder(spark, f"{scratch}/unnamed").collect()) == ["", "x/y.nt"]
