@@ -1,19 +1,5 @@
 """Intermediate tables in the shared folder of the session."""
 
-from __future__ import annotations
+from placegraph.sinks.writers import materialise
 
-from pyspark.sql import DataFrame
-
-from placegraph.session import new_output_dir
-
-
-def materialise(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new Parquet folder below the shared output root and read it back.
-
-    Used where several steps read one derived table: it is computed once, survives the
-    loss of executors, and its size is known to the planner of later joins.
-    """
-    spark = df.sparkSession
-    path = new_output_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["materialise"]
