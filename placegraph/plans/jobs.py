@@ -21,7 +21,6 @@ from placegraph.operators import evaluate as E
 from placegraph.operators import exports as X
 from placegraph.operators import outliers as O
 from placegraph.operators import pois as P
-from placegraph.operators import similarity as J
 from placegraph.operators.areas import similar_areas
 from placegraph.operators.hotspots import cell_records, hot_cells
 from placegraph.operators.labels import label_clusters
@@ -81,8 +80,7 @@ def _category_clusterings(spark: SparkSession, pois: DataFrame, out: str, k: int
         encoding.write.parquet(f"{out}/encodings/{name}")
         encodings[f"kmeans_{name}"] = spark.read.parquet(f"{out}/encodings/{name}")
         runs[f"kmeans_{name}"] = C.kmeans(encodings[f"kmeans_{name}"], k, 5, seed=1, features_col="vector")
-    J.jaccard_pairs(pois).write.parquet(f"{out}/pairs")
-    runs["pic"] = C.power_iteration(pois, spark.read.parquet(f"{out}/pairs"), k, 1)
+    runs["pic"] = C.power_iteration(pois, k, 1)
     named = [found.select(F.lit(name).alias("run_id"), "cluster_id", "poi_id") for name, found in runs.items()]
     reduce(DataFrame.unionByName, named).write.parquet(f"{out}/assignments")
     return spark.read.parquet(f"{out}/assignments"), encodings

@@ -21,6 +21,7 @@ from placegraph.operators.graph import connected_components as _components
 from placegraph.operators.labels import label_clusters as _label
 from placegraph.operators.subgraph import cluster_subgraph as _subgraph
 from placegraph.plans import inputs as I
+from placegraph.sinks.writers import materialise
 from placegraph.sources.delimited import delimited_rejects
 from placegraph.sources.ntriples import ntriples_rejects as _rejects
 from placegraph.sources.ntriples import read_ntriples as _read_nt
@@ -311,6 +312,16 @@ def silhouette_jaccard(spark: SparkSession, d: str) -> DataFrame:
     return S.silhouette_jaccard(I.cluster_results(spark, d), I.pois(spark, d))
 
 
+def approx_silhouette_jaccard(spark: SparkSession, d: str) -> DataFrame:
+    """Estimate of the Jaccard silhouette for tables too large for all pairs."""
+    return S.approx_silhouette_jaccard(I.cluster_results(spark, d), materialise(I.pois(spark, d), "pois"))
+
+
+def silhouette_squared(spark: SparkSession, d: str) -> DataFrame:
+    """Silhouette of the stored encoding runs under squared distance, as k-means measures it."""
+    return S.silhouette_squared(I.poi_vectors(spark, d), I.cluster_results(spark, d), [MDS_RUN, W2V_RUN])
+
+
 def silhouette_euclidean(spark: SparkSession, d: str) -> DataFrame:
     return S.silhouette_euclidean(I.poi_vectors(spark, d), I.cluster_results(spark, d), [MDS_RUN, W2V_RUN])
 
@@ -393,8 +404,7 @@ def assign_new_pois(spark: SparkSession, d: str) -> DataFrame:
 
 def pic_clustering(spark: SparkSession, d: str) -> DataFrame:
     from placegraph.operators.cluster import power_iteration
-    p = I.pois(spark, d)
-    return power_iteration(p, J.jaccard_pairs(p), 10, 1)
+    return power_iteration(materialise(I.pois(spark, d), "pois"), 10, 1)
 
 
 def kmeans_vectors(spark: SparkSession, d: str) -> DataFrame:
