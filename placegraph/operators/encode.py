@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 from placegraph.functions.terms import jaccard
 from placegraph.operators.ranking import row_number_within
 from placegraph.session import checkpoint_dir
+from placegraph.sinks.writers import materialise
 
 
 def one_hot(pois: DataFrame, binary: bool = True) -> DataFrame:
@@ -68,12 +69,22 @@ def vector_records(vectors: DataFrame, column: str) -> DataFrame:
             .select("poi_id", "dims", F.col("_used.i").alias("positions"), F.col("_used.v").alias("values")))
 
 
+def _centred(squares: np.ndarray) -> np.ndarray:
+    h = np.eye(len(squares)) - 1.0 / len(squares)
+    return -0.5 * h @ squares @ h
+
+
+def additive_constant(distances: np.ndarray) -> float:
+    """The smallest number that makes distances Euclidean when added to all between different points (Cailliez, 1983)."""
+    n = len(distances)
+    problem = np.block([[np.zeros((n, n)), 2 * _centred(distances ** 2)], [-np.eye(n), -4 * _centred(distances)]])
+    return max(0.0, float(np.linalg.eigvals(problem).real.max()))
+
+
 def _classical_scaling(d2: np.ndarray, dims: int) -> tuple[np.ndarray, np.ndarray]:
     """Landmark coordinates' pseudo-inverse map (dims × L) and mean squared distances (L)."""
     n = d2.shape[0]
-    h = np.eye(n) - np.ones((n, n)) / n
-    b = -0.5 * h @ d2 @ h
-    vals, vecs = np.linalg.eigh(b)
+    vals, vecs = np.linalg.eigh(_centred(d2))
     order = np.argsort(vals)[::-1]
     vals, vecs = vals[order], vecs[:, order]
     keep = [i for i in range(min(dims, n)) if vals[i] > 1e-12]
@@ -83,30 +94,26 @@ def _classical_scaling(d2: np.ndarray, dims: int) -> tuple[np.ndarray, np.ndarra
     return sharp, d2.mean(axis=0)
 
 
-def mds_coordinates(pois: DataFrame, dims: int = 2, landmarks: int = 64, seed: int = 11) -> DataFrame:
+def mds_coordinates(pois: DataFrame, dims: int = 2, landmarks: int = 64, seed: int = 11, additive: bool = True) -> DataFrame:
     """(poi_id, coordinate array<double>) placing POIs so distances approximate Jaccard distances.
 
-    Landmarks are the ``landmarks`` POIs with the smallest seeded hash (a distributed
-    top-k; only their category sets reach the driver).
+    Landmarks are the category sets of the ``landmarks`` POIs with the smallest seeded hash (a
+    distributed top-k; only those sets reach the driver). Jaccard distances are not Euclidean;
+    with ``additive`` all but zero distances grow by :func:`additive_constant`, which keeps
+    their order, otherwise the part that does not fit is ignored.
     """
-    cats = pois.select("poi_id", F.array_distinct("categories").alias("categories"))
-    picked = (cats.orderBy(F.xxhash64("poi_id", F.lit(seed)), "poi_id").limit(landmarks)
-              .orderBy("poi_id").collect())
-    sets = [sorted(r["categories"]) for r in picked]
+    cats = materialise(pois.select("poi_id", F.array_distinct("categories").alias("categories")), "poi_categories")
+    picked = (cats.where(F.col("categories").isNotNull()).orderBy(F.xxhash64("poi_id", F.lit(seed)), "poi_id").limit(landmarks).collect())
+    sets = sorted({tuple(sorted(r["categories"])) for r in picked})
     n = len(sets)
     if n == 0:
         return cats.select("poi_id", F.array().cast("array<double>").alias("coordinate"))
-    d2 = np.zeros((n, n))
-    for i in range(n):
-        a = set(sets[i])
-        for j in range(n):
-            b = set(sets[j])
-            u = len(a | b)
-            d = 1.0 - (len(a & b) / u if u else 0.0)
-            d2[i, j] = d * d
-    sharp, mean_d2 = _classical_scaling(d2, dims)
+    d = np.array([[1.0 - len(set(a) & set(b)) / (len(set(a) | set(b)) or 1) if a != b else 0.0 for b in sets] for a in sets])
+    more = additive_constant(d) if additive else 0.0
+    sharp, mean_d2 = _classical_scaling((d + more * (1 - np.eye(n))) ** 2, dims)
     lits = [F.array(*[F.lit(c) for c in s]).cast("array<string>") for s in sets]
-    sq = [(F.lit(1.0) - jaccard(F.col("categories"), lit)) ** 2 for lit in lits]
+    apart = [F.lit(1.0) - jaccard(F.col("categories"), lit) for lit in lits]
+    sq = [F.when(away > 0, (away + F.lit(more)) ** 2).otherwise(0.0) for away in apart]
     coords = []
     for k in range(dims):
         terms = [F.lit(float(-0.5 * sharp[k, l])) * (sq[l] - F.lit(float(mean_d2[l]))) for l in range(n)

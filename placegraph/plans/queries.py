@@ -18,11 +18,13 @@ from placegraph.operators import silhouette as S
 from placegraph.operators import similarity as J
 from placegraph.operators import spatial as G
 from placegraph.operators.graph import connected_components as _components
+from placegraph.operators.hotspots import hot_cell_changes as _hot_changes
 from placegraph.operators.labels import label_clusters as _label
 from placegraph.operators.subgraph import cluster_subgraph as _subgraph
 from placegraph.plans import inputs as I
 from placegraph.sinks.writers import materialise
 from placegraph.sources.delimited import delimited_rejects
+from placegraph.sources.delimited import read_delimited_pois as _read_delimited
 from placegraph.sources.ntriples import ntriples_rejects as _rejects
 from placegraph.sources.ntriples import read_ntriples as _read_nt
 from placegraph.sources.tables import read_table
@@ -361,6 +363,12 @@ def scored_wkt(spark: SparkSession, d: str) -> DataFrame:
     return X.top_scored(I.delimited(spark, d), TOP_K)
 
 
+def hot_cell_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Where demand moved between two deliveries of the delimited export."""
+    later = _read_delimited(read_table(spark, d, "poi_csv_next"))
+    return _hot_changes(I.delimited(spark, d), later, k=TOP_K)
+
+
 def cluster_subgraph(spark: SparkSession, d: str) -> DataFrame:
     a = E.assignments(I.cluster_results(spark, d).where(F.col("run_id") == SUBGRAPH_RUN))
     terms_all = _read_nt(read_table(spark, d, "term_lines"))

@@ -4,7 +4,7 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 
-from placegraph.operators.hotspots import cell_records, hot_cells
+from placegraph.operators.hotspots import cell_records, hot_cell_changes, hot_cells
 
 ROWS = "poi_id bigint, lon double, lat double, score double"
 
@@ -38,3 +38,27 @@ def test_unusable_rows_are_left_out(spark):
     assert cell_records(found).first().value == ("3277_9640;POLYGON((16.385 48.200, 16.390 48.200, 16.390 48.205, 16.385 48.205, "
                                                  "16.385 48.200));2.0")
     assert hot_cells(spark.createDataFrame([], ROWS)).count() == 0
+
+
+def test_changes_between_deliveries(spark):
+    pick = random.Random(6)
+
+    def delivery(west):
+        return [(i, round(west + pick.randrange(12) * 0.005, 4), round(48.2 + pick.randrange(12) * 0.005, 4), float(pick.randrange(-3, 9))) for i in range(60)]
+
+    old, new = delivery(16.38), delivery(16.41)
+    k = 8
+    ranked = [{(x, y): (rank, score) for rank, x, y, _, score in expected(rows, 10**6)} for rows in (old, new)]
+    hot = {cell for places in ranked for cell, (rank, _) in places.items() if rank <= k}
+
+    def score(rows, cell):
+        at = [(Decimal(str(lon)) // Decimal("0.005"), Decimal(str(lat)) // Decimal("0.005"), s) for _, lon, lat, s in set(rows)]
+        return sum(s for x, y, s in at if abs(x - cell[0]) <= 1 and abs(y - cell[1]) <= 1)
+
+    want = {(*c, ranked[0].get(c, [None])[0], ranked[1].get(c, [None])[0], score(old, c), score(new, c), score(new, c) - score(old, c)) for c in hot}
+    frames = [spark.createDataFrame(rows, ROWS) for rows in (old, new)]
+    assert {tuple(r) for r in hot_cell_changes(*frames, k=k).collect()} == want
+    assert any(None in row for row in want)
+    same = hot_cell_changes(frames[0], frames[0], k=k).collect()
+    assert len(same) == k and all(r.change == 0 and r.rank_before == r.rank_after for r in same)
+    assert hot_cell_changes(frames[0].limit(0), frames[1].limit(0)).count() == 0
