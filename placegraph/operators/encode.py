@@ -15,9 +15,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.feature import CountVectorizer, Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from placegraph.functions.terms import jaccard
 from placegraph.operators.ranking import row_number_within
 from placegraph.session import checkpoint_dir
 from placegraph.sinks.writers import materialise
@@ -111,15 +110,22 @@ def mds_coordinates(pois: DataFrame, dims: int = 2, landmarks: int = 64, seed: i
     d = np.array([[1.0 - len(set(a) & set(b)) / (len(set(a) | set(b)) or 1) if a != b else 0.0 for b in sets] for a in sets])
     more = additive_constant(d) if additive else 0.0
     sharp, mean_d2 = _classical_scaling((d + more * (1 - np.eye(n))) ** 2, dims)
-    lits = [F.array(*[F.lit(c) for c in s]).cast("array<string>") for s in sets]
-    apart = [F.lit(1.0) - jaccard(F.col("categories"), lit) for lit in lits]
-    sq = [F.when(away > 0, (away + F.lit(more)) ** 2).otherwise(0.0) for away in apart]
-    coords = []
-    for k in range(dims):
-        terms = [F.lit(float(-0.5 * sharp[k, l])) * (sq[l] - F.lit(float(mean_d2[l]))) for l in range(n)
-                 if sharp[k, l] != 0.0]
-        expr = terms[0] if terms else F.lit(0.0)
-        for t in terms[1:]:
-            expr = expr + t
-        coords.append(expr)
-    return cats.select("poi_id", F.array(*coords).alias("coordinate"))
+    known = F.array(*[F.array(*[F.lit(c) for c in s]).cast("array<string>") for s in sets])
+
+    both = F.transform(known, lambda landmark: F.size(F.array_intersect("categories", landmark)))
+
+    def square(shared: Column, size: Column) -> Column:
+        either = F.size("categories") + size - shared
+        # equal sets lie in one place, so nothing is added between them
+        return F.when(either == shared, 0.0).otherwise((1.0 + more - shared / either) ** 2)
+
+    def coordinate(k: int) -> Column:
+        weights = F.array(*[F.lit(float(-0.5 * w)) for w in sharp[k]])
+        return F.aggregate(F.zip_with("_above", weights, lambda x, w: x * w), F.lit(0.0), lambda total, x: total + x)
+
+    means = F.array(*[F.lit(float(m)) for m in mean_d2])
+    sizes = F.array(*[F.lit(len(s)) for s in sets])
+    squares = F.zip_with("_both", sizes, square)
+    placed = (cats.select("poi_id", "categories", both.alias("_both"))
+              .select("poi_id", F.zip_with(squares, means, lambda x, m: x - m).alias("_above")))
+    return placed.select("poi_id", F.array(*[coordinate(k) for k in range(dims)]).alias("coordinate"))
