@@ -2,12 +2,14 @@
 
 Each job takes (spark, tables_dir, out_dir=None). Without ``out_dir`` it writes below the
 output root of the session (``spark.placegraph.outputDir``, else a folder inside the
-shared checkpoint folder), in a folder no earlier run used. Each returns its main result
+shared checkpoint folder), in a folder no earlier run used; versioned tables and streams keep
+one folder for each tables folder, so a new run replaces or resumes the last. Each returns its main result
 read back from what it wrote, so the caller sees exactly the stored rows.
 """
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.ml.functions import vector_to_array
@@ -29,7 +31,7 @@ from placegraph.operators.silhouette import silhouette_euclidean, silhouette_jac
 from placegraph.operators.subgraph import cluster_subgraph
 from placegraph.plans import inputs as I
 from placegraph.plans import queries as Q
-from placegraph.session import new_output_dir, run_stamp
+from placegraph.session import new_output_dir, output_root, run_stamp
 from placegraph.sinks.writers import (read_latest, require_same_rows, write_ntriples, write_outlier_triples, write_version)
 from placegraph.sources.ntriples import ntriples_rejects, read_ntriples, read_ntriples_files
 from placegraph.sources.tables import read_table, table_path
@@ -42,9 +44,12 @@ def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return f"{out_dir.rstrip('/')}/{run_stamp()}" if out_dir else new_output_dir(spark, name)
 
 
-def _lasting_out(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    """The same folder for every run with an ``out_dir``: for versioned tables and resumed streams."""
-    return out_dir.rstrip("/") if out_dir else new_output_dir(spark, name)
+def _lasting_out(spark: SparkSession, name: str, d: str, out_dir: str | None) -> str:
+    """The same folder for every run over the same tables: for versioned tables and resumed streams."""
+    if out_dir:
+        return out_dir.rstrip("/")
+    tables = hashlib.sha256(d.rstrip("/").encode()).hexdigest()[:16]
+    return f"{output_root(spark)}/{name}/tables={tables}"
 
 
 def outlier_detection_job(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
@@ -61,7 +66,7 @@ def outlier_detection_job(spark: SparkSession, d: str, out_dir: str | None = Non
 
 def poi_table_build(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
     """Assemble the POI table from the three line tables and write it as a new table version."""
-    out = _lasting_out(spark, "poi_table", out_dir)
+    out = _lasting_out(spark, "poi_table", d, out_dir)
     for name in ("poi_lines", "term_lines", "review_lines"):
         write_version(ntriples_rejects(read_table(spark, d, name)), f"{out}/rejects/{name}")
     write_version(I.pois(spark, d), f"{out}/pois")
@@ -148,7 +153,7 @@ def hotspots_job(spark: SparkSession, d: str, out_dir: str | None = None) -> Dat
 
 def poi_records_job(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
     """Flatten the base triples into one current record per POI, written as a new table version."""
-    out = _lasting_out(spark, "poi_records", out_dir)
+    out = _lasting_out(spark, "poi_records", d, out_dir)
     write_version(poi_records(read_ntriples(I.base_lines(spark, d), keep=["loaded_at"])), f"{out}/records")
     return read_latest(spark, f"{out}/records")
 
@@ -301,7 +306,7 @@ def labelled_points_csv(spark: SparkSession, d: str, out_dir: str | None = None)
 
 def ntriples_ingest_stream(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
     """Stream the base line table into a triples table and a quarantine table."""
-    out = _lasting_out(spark, "ntriples_ingest", out_dir)
+    out = _lasting_out(spark, "ntriples_ingest", d, out_dir)
     schema = spark.read.parquet(table_path(d, "poi_lines")).schema
     lines = S.line_stream(spark, table_path(d, "poi_lines"), schema, files_per_trigger=1)
     for q in S.start_ntriples_ingest(lines, f"{out}/triples", f"{out}/quarantine", f"{out}/checkpoint"):
@@ -311,7 +316,7 @@ def ntriples_ingest_stream(spark: SparkSession, d: str, out_dir: str | None = No
 
 def review_rating_stream(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
     """Stream the second-source lines into the per-POI rating state table."""
-    out = _lasting_out(spark, "review_ratings", out_dir)
+    out = _lasting_out(spark, "review_ratings", d, out_dir)
     schema = spark.read.parquet(table_path(d, "review_lines")).schema
     lines = S.line_stream(spark, table_path(d, "review_lines"), schema, files_per_trigger=1)
     S.start_rating_updates(lines, f"{out}/updates", f"{out}/checkpoint").awaitTermination()

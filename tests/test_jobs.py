@@ -55,3 +55,10 @@ def test_comparison_scores_every_clustering(spark, data_root, scratch):
     assert len({(r.algorithm, r.metric) for r in found}) == len(found) == 20
     assert len({r.pois for r in found}) == 1 and all(1 <= r.clusters <= 11 for r in found)
     assert all(r.value is None or (-1 if r.metric == "silhouette" else 0) <= r.value <= 1 for r in found)
+
+
+def test_stream_without_a_folder_resumes_for_the_same_tables(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    first, again = (jobs.ntriples_ingest_stream(spark, tables) for _ in range(2))
+    assert first.count() == again.count() > 0
+    assert first.inputFiles() == again.inputFiles()
