@@ -65,6 +65,20 @@ def test_neighbours_reach_recall_across_blocks_and_skip_unusable_vectors(spark):
     assert len(found) == 60 and hits >= 54
 
 
+def test_neighbours_are_exact_whatever_the_vectors(spark):
+    draw = np.random.default_rng(8)
+    kinds = {"no structure": draw.normal(size=(900, 256)), "clusters": draw.normal(size=(9, 16))[np.arange(900) % 9] + 0.2 * draw.normal(size=(900, 16)),
+             "copies": np.repeat(draw.normal(size=(30, 16)), 30, axis=0), "opposites": np.concatenate([v := draw.normal(size=(450, 16)), -v])}
+    for name, vectors in kinds.items():
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        found = neighbours.nearest(table, F.col("vec_id") % 50 == 0, block_rows=500).orderBy("query_id", "rank").collect()
+        unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+        for q in range(0, 900, 50):
+            score = np.round(unit @ unit[q], 12)
+            score[q] = -2
+            assert [r["vec_id"] for r in found if r["query_id"] == q] == np.lexsort((np.arange(900), -score))[:5].tolist(), name
+
+
 def test_small_tables_give_every_query_as_many_neighbours_as_there_are(spark):
     for n in (3, 8):
         rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(n).normal(size=(n, 32)))]
