@@ -34,6 +34,7 @@ def test_a_lost_row_is_told(spark):
 
 def test_pairs_answer_distances(spark, tables, scratch):
     pairs = jobs.similarity_pairs_export(spark, tables, scratch)
+    assert all(f.endswith(".json.gz") for f in pairs.inputFiles())
     assert rows_of(pairs.select("poi1", "poi2", "distance")) == rows_of(
         queries.jaccard_pairs(spark, tables).select(F.col("src").alias("poi1"), F.col("dst").alias("poi2"), "distance"))
     one = pairs.first()
