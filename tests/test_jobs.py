@@ -1,6 +1,7 @@
 """Jobs run again with the same output folder, and streams read tables in either layout."""
 
 import os
+from glob import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,3 +63,8 @@ def test_stream_without_a_folder_resumes_for_the_same_tables(spark, data_root):
     first, again = (jobs.ntriples_ingest_stream(spark, tables) for _ in range(2))
     assert first.count() == again.count() > 0
     assert first.inputFiles() == again.inputFiles()
+
+
+def test_rating_stream_takes_waiting_files_together(spark, folder_tables, scratch):
+    jobs.review_rating_stream(spark, folder_tables, f"{scratch}/together")
+    assert len(glob(f"{scratch}/together/checkpoint/commits/[0-9]*")) == 1
