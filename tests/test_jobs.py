@@ -68,3 +68,9 @@ def test_stream_without_a_folder_resumes_for_the_same_tables(spark, data_root):
 def test_rating_stream_takes_waiting_files_together(spark, folder_tables, scratch):
     jobs.review_rating_stream(spark, folder_tables, f"{scratch}/together")
     assert len(glob(f"{scratch}/together/checkpoint/commits/[0-9]*")) == 1
+
+
+def test_triple_stream_takes_waiting_files_together(spark, folder_tables, scratch):
+    jobs.ntriples_ingest_stream(spark, folder_tables, f"{scratch}/together")
+    for sink in ("triples", "rejects"):
+        assert len(glob(f"{scratch}/together/checkpoint/{sink}/commits/[0-9]*")) == 1
