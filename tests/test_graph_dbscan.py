@@ -1,14 +1,16 @@
 """Connected components, ε-neighbours and DBSCAN against brute force on made-up points."""
 
 import itertools
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from placegraph.operators import dbscan as dbscan_module
 from placegraph.operators.dbscan import dbscan
 from placegraph.operators.graph import connected_components
-from placegraph.operators.spatial import neighbour_pairs
+from placegraph.operators.spatial import close_pairs, neighbour_pairs
 from placegraph.operators.spread import hot_keys, spread_join
 
 
@@ -94,6 +96,30 @@ def test_dbscan_matches_definition(spark, metric, min_pts):
     assert got == brute_dbscan(pts, 0.01, min_pts, metric)
 
 
+def test_euclidean_clusters_of_dense_clouds_need_no_list_of_close_points(spark, monkeypatch):
+    listed = []
+
+    def close(left, *rest, **options):
+        listed.append(left.count())
+        return close_pairs(left, *rest, **options)
+
+    monkeypatch.setattr(dbscan_module, "close_pairs", close)
+    rnd = random.Random(4)
+    # three rings of points around dense discs; the gaps between neighbours are just under and just over eps
+    discs = [(0.0, 0.3), (0.699, 0.3), (1.401, 0.3)]
+    pts = []
+    for n, (x, radius) in enumerate(discs):
+        for i in range(700):
+            angle, r = rnd.uniform(0, 2 * math.pi), radius * rnd.random() ** 0.5
+            pts.append((n * 1000 + i, x + r * math.cos(angle), r * math.sin(angle)))
+        pts += [(n * 1000 + 800, x + radius, 0.0), (n * 1000 + 801, x - radius, 0.0)]
+    df = spark.createDataFrame(pts, "poi_id bigint, lon double, lat double")
+    got = {r.poi_id: (r.cluster_id, r.role) for r in dbscan(df, 0.1, 1, "euclidean").collect()}
+    assert got == brute_dbscan(pts, 0.1, 1, "euclidean")
+    assert {cluster for cluster, _ in got.values()} == {0, 2000}
+    assert sum(listed) < len(pts) / 10  # only points of sparse cells look for their neighbours
+
+
 def test_spread_join_deals_a_hot_key_to_many_tasks(spark):
     rows = spark.range(40_000).select(F.when(F.col("id") % 10 < 9, 7).otherwise(F.col("id")).alias("key"), F.col("id").alias("n"))
     values = spark.range(40_000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value")).where("key != 20")
