@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from placegraph.functions.terms import id_after, is_numeric_form, to_double, wkt_lat, wkt_lon
 from placegraph.operators.quantiles import approx_quartiles, iqr_fences, n_plus_1_quartiles
+from placegraph.sinks.writers import materialise
 from placegraph.vocab import DEFAULT_VOCAB, Vocabulary
 
 FENCE_FACTOR = 2.5
@@ -59,10 +60,15 @@ def fence_outliers(values: DataFrame, fences: DataFrame, key: str = "predicate")
             .select("subject", F.col(key).alias("property"), "value"))
 
 
+def _outside_fences(values: DataFrame, factor: float) -> DataFrame:
+    """Outliers of (line_id, subject, predicate, value) rows; these are stored, since counts, ranks and fences each read them."""
+    stored = materialise(values, "property_values")
+    return fence_outliers(stored, materialise(property_quartiles(stored, factor=factor), "property_fences"))
+
+
 def numeric_outliers(triples: DataFrame, vocab: Vocabulary = DEFAULT_VOCAB,
                      factor: float = FENCE_FACTOR) -> DataFrame:
-    values = numeric_literals(triples, vocab)
-    return fence_outliers(values, property_quartiles(values, factor=factor))
+    return _outside_fences(numeric_literals(triples, vocab), factor)
 
 
 def coordinate_values(triples: DataFrame, vocab: Vocabulary = DEFAULT_VOCAB) -> DataFrame:
@@ -79,18 +85,18 @@ def coordinate_values(triples: DataFrame, vocab: Vocabulary = DEFAULT_VOCAB) ->
 
 def coordinate_outliers(triples: DataFrame, vocab: Vocabulary = DEFAULT_VOCAB,
                         factor: float = FENCE_FACTOR) -> DataFrame:
-    values = coordinate_values(triples, vocab)
-    return fence_outliers(values, property_quartiles(values, factor=factor))
+    return _outside_fences(coordinate_values(triples, vocab), factor)
 
 
 def all_outliers(triples: DataFrame, vocab: Vocabulary = DEFAULT_VOCAB, factor: float = FENCE_FACTOR) -> DataFrame:
     """Numeric and coordinate outliers in one frame (subject, property, value).
 
     Both kinds share one quartile computation: the property names cannot collide, since
-    geometry predicates are excluded from the numeric values.
+    geometry predicates are excluded from the numeric values. The triples are parsed once for both.
     """
-    values = numeric_literals(triples, vocab).unionByName(coordinate_values(triples, vocab))
-    return fence_outliers(values, property_quartiles(values, factor=factor))
+    literals = materialise(triples.where((F.col("object_kind") == "literal") & ((F.col("predicate") == vocab.wkt) | is_numeric_form(F.col("object"))))
+                           .select("line_id", "subject", "predicate", "object", "object_kind", "lang"), "value_literals")
+    return _outside_fences(numeric_literals(literals, vocab).unionByName(coordinate_values(literals, vocab)), factor)
 
 
 def outlier_pois(outliers: DataFrame, vocab: Vocabulary = DEFAULT_VOCAB) -> DataFrame:

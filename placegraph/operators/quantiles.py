@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from placegraph.session import checkpoint_dir
+from placegraph.sinks.writers import materialise
 
 
 def _ranks_needed(n: F.Column, p: float) -> tuple[F.Column, F.Column, F.Column]:
@@ -49,7 +50,8 @@ def exact_ranked_values(df: DataFrame, key: str, value: str, tiebreak: str,
     where = (ranks.join(stats, key)
              .where((F.col("rank") > F.col("_start")) & (F.col("rank") <= F.col("_start") + F.col("_c")))
              .select(key, "rank", "_pid", (F.col("_first") + F.col("rank") - F.col("_start") - 1).alias("_pos")))
-    return ranged.join(where, [key, "_pid", "_pos"]).select(key, "rank", value)
+    # stored, so that the planner knows how few places there are and need not shuffle all values
+    return ranged.join(materialise(where, "rank-places"), [key, "_pid", "_pos"]).select(key, "rank", value)
 
 
 def n_plus_1_quartiles(df: DataFrame, key: str = "property", value: str = "value",
