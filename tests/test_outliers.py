@@ -13,3 +13,6 @@ def test_both_kinds_are_found_together(spark):
     found = {tuple(r) for r in all_outliers(triples).collect()}
     assert found == {("far", size, 1000.0), ("swapped", V.wkt + "/long", 48.2), ("swapped", V.wkt + "/lat", 16.3)}
     assert found == {tuple(r) for kind in (numeric_outliers, coordinate_outliers) for r in kind(triples).collect()}
+    # counts, ranks and fences read stored values, not the triples again
+    assert all("/property_" in file for file in all_outliers(triples).inputFiles())
+    assert all_outliers(triples).inputFiles()
