@@ -55,3 +55,16 @@ def test_encodings_cover_every_poi(spark, tables, scratch):
 
 def test_outlier_triples_come_back(spark, tables, scratch):
     assert jobs.outlier_triples_roundtrip(spark, tables, scratch).count() == queries.outliers(spark, tables).count() > 0
+
+
+def test_read_outliers_are_stored_and_not_parsed_again(spark, tables, scratch):
+    files = jobs.outlier_triples_roundtrip(spark, tables, scratch).inputFiles()
+    assert files and all(f.endswith(".parquet") for f in files)
+
+
+def test_repeated_null_and_added_rows_are_told(spark):
+    written, read = ([(1, None)] * 3 + [(2, "b")], [(1, None), (2, "b"), (3, "c")])
+    frames = [spark.createDataFrame(rows, "number int, name string") for rows in (written, read)]
+    require_same_rows(frames[0], frames[0], "names")
+    with pytest.raises(ValueError, match="2 rows lost and 1 rows added"):
+        require_same_rows(*frames, "names")
